@@ -299,3 +299,9 @@ JOIN rmod m ON c.MRBTS = m.MRBTS
 JOIN rf f ON c.MRBTS = f.MRBTS
 JOIN ips i ON c.MRBTS = i.MRBTS
 """
+
+
+def lte_inventory_sql(conf_id: int = 1) -> str:
+    """``LTE_INVENTORY_SQL`` for another configuration id (every configuration
+    condition in these statements is spelled ``conf_id = 1``)."""
+    return LTE_INVENTORY_SQL.replace("conf_id = 1", f"conf_id = {int(conf_id)}")

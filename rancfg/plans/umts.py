@@ -66,3 +66,10 @@ FROM c_rnc_wcel w JOIN ctp_common_objects o ON w.obj_gid = o.co_gid
 JOIN c_rnc_wbts b ON b.obj_gid = o.co_parent_gid AND b.conf_id = 1
 WHERE w.conf_id = 1 AND regexp_matches(o.co_dn, 'WBTS-[0-9]')
 """
+
+# Every 3G cell with a site, Site last (the lookup over all of the dump's sites).
+UMTS_SITE_LOOKUP_SQL = f"""
+SELECT co_dn, co_name, wcel_c_id, wcel_uarfcn, wcel_pri_scr_code, wcel_acs_31,
+  wcel_cell_barred, wcel_cell_reserved, wbts_btsip_address, Site
+FROM ({UMTS_CELLS_SQL}) AS u WHERE Site IS NOT NULL
+"""
