@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rancfg.plans import codes, inventory, reports, umts
+from rancfg.plans import audits, codes, inventory, network, reports, umts
+from rancfg.session import checkpoint_dir
+from rancfg.sources.schemas import REGISTRY
 from rancfg.sources.tables import read_tables
 
 # The plan id used by the plan-inventory job when none is given.
@@ -108,3 +110,214 @@ def lte_label_codes(spark: SparkSession, root: str) -> DataFrame:
 def unknown_code_audit(spark: SparkSession, root: str) -> DataFrame:
     """Active codes that no label covers."""
     return codes.unknown_code_audit(read_tables(spark, root))
+
+
+# Audits ---------------------------------------------------------------------
+
+
+def _quarantine(spark: SparkSession, name: str, quarantine: str | None) -> str:
+    """Where a job writes its set-aside rows: the given folder, else a folder
+    named after the job under the session's shared checkpoint folder."""
+    return quarantine or f"{checkpoint_dir(spark).rstrip('/')}/quarantine/{name}"
+
+
+def orphan_parameter_rows(
+    spark: SparkSession, root: str, quarantine: str | None = None
+) -> DataFrame:
+    """Per table: active rows without a registry row; the rows are written
+    to the quarantine folder."""
+    return audits.orphan_parameter_rows(
+        read_tables(spark, root), quarantine=_quarantine(spark, "orphan_parameter_rows", quarantine)
+    )
+
+
+def unresolvable_dn_rows(
+    spark: SparkSession, root: str, quarantine: str | None = None
+) -> DataFrame:
+    """Active rows whose DN lacks a needed id; written to the quarantine."""
+    return audits.unresolvable_dn_rows(
+        read_tables(spark, root), quarantine=_quarantine(spark, "unresolvable_dn_rows", quarantine)
+    )
+
+
+def cell_name_site_anomalies(
+    spark: SparkSession, root: str, quarantine: str | None = None
+) -> DataFrame:
+    """Cell names without a clean site code; written to the quarantine."""
+    return audits.cell_name_site_anomalies(
+        read_tables(spark, root),
+        quarantine=_quarantine(spark, "cell_name_site_anomalies", quarantine),
+    )
+
+
+def inventory_drop_audit(spark: SparkSession, root: str) -> DataFrame:
+    """LTE cells the inventory drops, with the reasons."""
+    return audits.inventory_drop_audit(read_tables(spark, root))
+
+
+def duplicate_parameter_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Parameter keys held by two or more rows."""
+    return audits.duplicate_parameter_rows(read_tables(spark, root))
+
+
+def parameter_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, objects, registry coverage and NULLs per table and configuration."""
+    return audits.parameter_table_profile(read_tables(spark, root))
+
+
+def nodes_with_multiple_ips(spark: SparkSession, root: str) -> DataFrame:
+    """LTE nodes with more than one address row."""
+    return audits.nodes_with_multiple_ips(read_tables(spark, root))
+
+
+def plan_vs_actual_changes(
+    spark: SparkSession, root: str, plan: int = DEFAULT_PLAN
+) -> DataFrame:
+    """Values a plan would change compared with the active configuration."""
+    return audits.plan_vs_actual_changes(read_tables(spark, root), plan)
+
+
+def planned_only_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Objects present only in planned configurations."""
+    return audits.planned_only_objects(read_tables(spark, root))
+
+
+def registry_dn_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Node, cell, local-cell and 3G-node numbers of each registry DN."""
+    return audits.registry_dn_keys(read_tables(spark, root)[REGISTRY])
+
+
+def registry_parent_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Registry objects with a missing parent or a DN that does not extend
+    the parent's DN."""
+    return audits.registry_parent_consistency(read_tables(spark, root)[REGISTRY])
+
+
+def wbts_number_reuse(spark: SparkSession, root: str) -> DataFrame:
+    """3G node numbers used under several RNCs."""
+    return audits.wbts_number_reuse(read_tables(spark, root)[REGISTRY])
+
+
+def registry_class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Registry objects per class."""
+    return audits.registry_class_counts(read_tables(spark, root)[REGISTRY])
+
+
+# Network summaries ------------------------------------------------------------
+
+
+def eutra_cell_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """LTE cell identities used by more than one cell."""
+    return network.eutra_cell_id_collisions(inventory.lte_cells(read_tables(spark, root)))
+
+
+def pci_psc_conflicts_per_site(spark: SparkSession, root: str) -> DataFrame:
+    """PCI/PSC codes repeated on one carrier of a site."""
+    t = read_tables(spark, root)
+    return network.pci_psc_conflicts(inventory.lte_cells(t), umts.umts_cells(t))
+
+
+def approx_distinct_sites_per_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct sites per LTE layer."""
+    return network.approx_distinct_sites_per_layer(inventory.lte_inventory(read_tables(spark, root)))
+
+
+def approx_cells_per_node_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of cells per LTE node."""
+    return network.approx_cells_per_node_quantiles(inventory.lte_cells(read_tables(spark, root)))
+
+
+def ip_conflicts_across_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses that appear on more than one site."""
+    return network.ip_conflicts_across_sites(network.ip_report_for(read_tables(spark, root)))
+
+
+def shared_ip_lte_3g(spark: SparkSession, root: str) -> DataFrame:
+    """Site addresses used by both the LTE and the 3G node."""
+    return network.shared_ip_lte_3g(network.ip_report_for(read_tables(spark, root)))
+
+
+def txrx_signature_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """LTE cells per layer and antenna signature."""
+    return network.txrx_signature_distribution(inventory.lte_inventory(read_tables(spark, root)))
+
+
+def module_product_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Radio modules and nodes per product."""
+    return network.module_product_totals(inventory.module_rows(read_tables(spark, root)))
+
+
+def rf_sharing_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and nodes per RF-sharing mode."""
+    return network.rf_sharing_distribution(inventory.node_rf_sharing(read_tables(spark, root)))
+
+
+def mimo_mode_by_layer(spark: SparkSession, root: str) -> DataFrame:
+    """LTE cells per layer and MIMO mode."""
+    return network.mimo_mode_by_layer(inventory.lte_cells(read_tables(spark, root)))
+
+
+def frequency_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Cells and sites per LTE and 3G carrier."""
+    t = read_tables(spark, root)
+    return network.frequency_usage(inventory.lte_cells(t), umts.umts_cells(t))
+
+
+def site_cell_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Locked and barred cell counts per site."""
+    t = read_tables(spark, root)
+    return network.site_cell_state_counts(inventory.lte_cells(t), umts.umts_cells(t))
+
+
+def site_lte_bandwidth_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Configured LTE bandwidth per site and layer."""
+    return network.site_lte_bandwidth_totals(network.cell_bandwidths(read_tables(spark, root)))
+
+
+def node_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per LTE node with cells, sites, modules, RF sharing and IPs."""
+    t = read_tables(spark, root)
+    return network.node_summary(
+        inventory.lte_cells(t),
+        inventory.node_radio_modules(t),
+        inventory.node_rf_sharing(t),
+        inventory.node_ips(t),
+    )
+
+
+def site_technology_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """LTE and 3G cells and nodes per site."""
+    lte, cells3g = _cell_tables(spark, root)
+    return network.site_technology_coverage(lte, cells3g)
+
+
+def layer_parameter_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Site layers whose cells disagree on a setting."""
+    return network.layer_parameter_mismatch(inventory.lte_inventory(read_tables(spark, root)))
+
+
+def network_layer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """LTE cells, sites and nodes per layer."""
+    return network.network_layer_summary(inventory.lte_inventory(read_tables(spark, root)))
+
+
+def multi_site_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """LTE nodes whose cells carry several site codes."""
+    return network.multi_site_nodes(inventory.lte_cells(read_tables(spark, root)))
+
+
+def sites_with_multiple_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Sites served by more than one node of a technology."""
+    t = read_tables(spark, root)
+    return network.sites_with_multiple_nodes(inventory.lte_cells(t), umts.umts_cells(t))
+
+
+def site_node_map(spark: SparkSession, root: str) -> DataFrame:
+    """LTE and 3G node numbers per site."""
+    t = read_tables(spark, root)
+    return network.site_node_map(inventory.lte_cells(t), umts.umts_cells(t))
+
+
+def umts_rnc_summary(spark: SparkSession, root: str) -> DataFrame:
+    """3G nodes, cells and sites per RNC."""
+    return network.umts_rnc_summary(read_tables(spark, root))

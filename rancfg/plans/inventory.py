@@ -216,12 +216,14 @@ FROM c_lte_ipno p JOIN ctp_common_objects o ON p.obj_gid = o.co_gid
 WHERE p.conf_id = 1 AND {_DN_NODE} IS NOT NULL
 """
 
+MODULE_ROWS_SQL = f"""
+SELECT {_DN_NODE} AS MRBTS, COALESCE(p.rmod_r_product_name, 'X') AS product
+FROM c_srer_rmod_r p JOIN ctp_common_objects o ON p.obj_gid = o.co_gid
+WHERE p.conf_id = 1 AND {_DN_NODE} IS NOT NULL
+"""
+
 NODE_RADIO_MODULES_SQL = f"""
-WITH m AS (
-  SELECT {_DN_NODE} AS MRBTS, COALESCE(p.rmod_r_product_name, 'X') AS product
-  FROM c_srer_rmod_r p JOIN ctp_common_objects o ON p.obj_gid = o.co_gid
-  WHERE p.conf_id = 1 AND {_DN_NODE} IS NOT NULL
-), c AS (SELECT MRBTS, product, count(*) AS n FROM m GROUP BY 1, 2)
+WITH m AS ({MODULE_ROWS_SQL}), c AS (SELECT MRBTS, product, count(*) AS n FROM m GROUP BY 1, 2)
 SELECT MRBTS, string_agg(CAST(n AS VARCHAR) || 'x' || product, ' ' ORDER BY product) AS RMOD
 FROM c GROUP BY MRBTS
 """
@@ -253,7 +255,7 @@ SELECT CELLID,
 FROM c
 """
 
-LTE_CELLS_SQL = f"""
+CARRIER_ROWS_SQL = """
 WITH f AS (
   SELECT o.co_dn, o.co_parent_gid, p.*
   FROM c_lte_lncel_fdd p JOIN ctp_common_objects o ON p.obj_gid = o.co_gid
@@ -269,7 +271,11 @@ WITH f AS (
          l.lncel_p_max, l.lncel_as_26, s.sib_cll_barred, s.sib_ppcr_55
   FROM f JOIN c_lte_lncel l ON l.obj_gid = f.co_parent_gid AND l.conf_id = 1
   LEFT JOIN s ON s.sib_parent = l.obj_gid
-), k AS (SELECT *, TRY_CAST(lid AS INTEGER) AS cid FROM r WHERE MRBTS IS NOT NULL AND lid IS NOT NULL)
+)
+SELECT *, TRY_CAST(lid AS INTEGER) AS cid FROM r WHERE MRBTS IS NOT NULL AND lid IS NOT NULL
+"""
+
+LTE_CELLS_SQL = f"""
 SELECT MRBTS || '-' || lid AS CELLID, cid AS ID,
   CASE WHEN cid BETWEEN 1 AND 110 THEN
     ['L2100','L1900','L700','L2100-3','NA1','NA2','L600','NA3','NA4','NA5','L2100-2'][(cid - 1) // 10 + 1]
@@ -287,7 +293,7 @@ SELECT MRBTS || '-' || lid AS CELLID, cid AS ID,
     AS administrativeState,
   CASE sib_cll_barred WHEN 0 THEN 'barred' WHEN 1 THEN 'notBarred' END AS cellBarred,
   CASE sib_ppcr_55 WHEN 0 THEN 'Not Reserved' WHEN 1 THEN 'Reserved' END AS primPlmnCellres
-FROM k
+FROM ({CARRIER_ROWS_SQL}) AS k
 """
 
 LTE_INVENTORY_SQL = f"""
