@@ -321,3 +321,13 @@ def site_node_map(spark: SparkSession, root: str) -> DataFrame:
 def umts_rnc_summary(spark: SparkSession, root: str) -> DataFrame:
     """3G nodes, cells and sites per RNC."""
     return network.umts_rnc_summary(read_tables(spark, root))
+
+
+def registry_ancestor_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Root object, depth and status of every registry object's chain."""
+    return audits.registry_ancestor_paths(read_tables(spark, root)[REGISTRY])
+
+
+def node_subtree_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Objects under each LTE or 3G node, over all levels."""
+    return audits.node_subtree_sizes(read_tables(spark, root)[REGISTRY])

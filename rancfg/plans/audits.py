@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rancfg.functions.columns import dn_id, has_dn_token, site_of, sorted_set
+from rancfg.operators import graph
 from rancfg.operators.objects import ACTIVE, active
 from rancfg.plans import inventory
 from rancfg.sources.schemas import PARAMETER_TABLES, REGISTRY, value_columns
@@ -565,3 +566,57 @@ SELECT CASE WHEN contains(seg, '-') THEN regexp_extract(seg, '^(.*)-[^-]*$', 1)
   AS object_class, count(*) AS objects, count(co_parent_gid) AS with_parent
 FROM s GROUP BY 1
 """
+
+
+def registry_ancestor_paths(registry: DataFrame) -> DataFrame:
+    """Root, depth and status of every registry object's parent chain."""
+    return graph.ancestor_paths(registry)
+
+
+def node_objects(registry: DataFrame) -> DataFrame:
+    """Registry rows whose last DN segment starts with ``MRBTS-`` or ``WBTS-``."""
+    seg = F.element_at(F.split(F.col("co_dn"), "/"), -1)
+    return registry.where(seg.startswith("MRBTS-") | seg.startswith("WBTS-")).select(
+        "co_gid", "co_dn"
+    )
+
+
+def node_subtree_sizes(registry: DataFrame) -> DataFrame:
+    """``(co_gid, co_dn, descendants, by_direct)`` per LTE or 3G node object."""
+    nodes = node_objects(registry)
+    sizes = graph.subtree_sizes(registry, nodes)
+    return nodes.join(sizes, "co_gid").select("co_gid", "co_dn", "descendants", "by_direct")
+
+# Recursive reference SQL for the two parent-chain walks. A walk longer than
+# the registry has rows can only go round a cycle.
+REGISTRY_ANCESTOR_PATHS_SQL = """
+WITH RECURSIVE w(co_gid, cur, depth) AS (
+  SELECT co_gid, co_gid, 0 FROM ctp_common_objects
+  UNION ALL
+  SELECT w.co_gid, o.co_parent_gid, w.depth + 1
+  FROM w JOIN ctp_common_objects o ON o.co_gid = w.cur
+  JOIN ctp_common_objects p ON p.co_gid = o.co_parent_gid
+  WHERE w.depth <= (SELECT count(*) FROM ctp_common_objects)
+), e AS (SELECT co_gid, arg_max(cur, depth) AS cur, max(depth) AS depth FROM w GROUP BY co_gid)
+SELECT e.co_gid,
+  CASE WHEN e.depth > (SELECT count(*) FROM ctp_common_objects) THEN NULL ELSE CAST(e.depth AS INTEGER) END AS depth,
+  CASE WHEN e.depth > (SELECT count(*) FROM ctp_common_objects) THEN NULL ELSE e.cur END AS root_gid,
+  CASE WHEN e.depth > (SELECT count(*) FROM ctp_common_objects) THEN 'cycle'
+       WHEN o.co_parent_gid IS NULL THEN 'root' ELSE 'broken' END AS status
+FROM e JOIN ctp_common_objects o ON o.co_gid = e.cur
+"""
+
+NODE_SUBTREE_SIZES_SQL = """
+WITH RECURSIVE n AS (
+  SELECT co_gid, co_dn FROM ctp_common_objects
+  WHERE starts_with(string_split(co_dn, '/')[-1], 'MRBTS-') OR starts_with(string_split(co_dn, '/')[-1], 'WBTS-')
+), d(top_gid, co_gid) AS (
+  SELECT co_gid, co_gid FROM n
+  UNION
+  SELECT d.top_gid, o.co_gid FROM d JOIN ctp_common_objects o ON o.co_parent_gid = d.co_gid
+  WHERE o.co_gid <> d.top_gid
+), c AS (SELECT top_gid, count(*) - 1 AS descendants FROM d GROUP BY top_gid),
+k AS (SELECT co_parent_gid, count(*) AS by_direct FROM ctp_common_objects GROUP BY co_parent_gid)
+SELECT n.co_gid, n.co_dn, c.descendants, COALESCE(k.by_direct, 0) AS by_direct
+FROM n JOIN c ON c.top_gid = n.co_gid LEFT JOIN k ON k.co_parent_gid = n.co_gid
+"""
