@@ -144,4 +144,4 @@ def snapshot_date(name: Column | str) -> Column:
     name has no valid leading date.
     """
     lead = F.regexp_extract(_col(name), r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})(?![0-9])", 0)
-    return F.when(lead != "", F.try_to_date(lead, F.lit("y-M-d")))
+    return F.when(lead != "", F.try_to_date(lead, "y-M-d"))
