@@ -8,9 +8,11 @@ their own tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rancfg.plans import audits, codes, inventory, network, reports, umts
+from rancfg.plans import audits, codes, entry, inventory, network, reports, umts
 from rancfg.session import checkpoint_dir
 from rancfg.sources.schemas import REGISTRY
 from rancfg.sources.tables import read_tables
@@ -19,16 +21,26 @@ from rancfg.sources.tables import read_tables
 DEFAULT_PLAN = 2
 
 
+def prepared_tables(spark: SparkSession, root: str):
+    """Source tables whose keyed registry is computed once for the job.
+
+    Used by jobs that join the registry several times (the inventory joins it
+    six times, the site reports seven): the registry is then scanned, keyed
+    and shuffled once instead of once per join.
+    """
+    return read_tables(spark, root).with_keyed_objects()
+
+
 def lte_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The 18-column LTE cell inventory of the active configuration."""
-    return inventory.lte_inventory(read_tables(spark, root))
+    return inventory.lte_inventory(prepared_tables(spark, root))
 
 
 def lte_inventory_for_plan(
     spark: SparkSession, root: str, conf_id: int = DEFAULT_PLAN
 ) -> DataFrame:
     """The LTE cell inventory computed for a planned configuration."""
-    return inventory.lte_inventory(read_tables(spark, root), conf_id)
+    return inventory.lte_inventory(prepared_tables(spark, root), conf_id)
 
 
 def lte_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +86,7 @@ def umts_site_lookup(
 
 
 def _cell_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    tables = read_tables(spark, root)
+    tables = prepared_tables(spark, root)
     return inventory.lte_inventory(tables), umts.umts_cells(tables)
 
 
@@ -86,13 +98,13 @@ def site_ip_report(spark: SparkSession, root: str) -> DataFrame:
 
 def site_hardware_check(spark: SparkSession, root: str) -> DataFrame:
     """Per site and observed layer: row count and distinct hardware settings."""
-    return reports.hardware_check(inventory.lte_inventory(read_tables(spark, root)))
+    return reports.hardware_check(inventory.lte_inventory(prepared_tables(spark, root)))
 
 
 def site_hardware_check_dense(spark: SparkSession, root: str) -> DataFrame:
     """The hardware check with all eleven layers for every site."""
     return reports.hardware_check_dense(
-        inventory.lte_inventory(read_tables(spark, root))
+        inventory.lte_inventory(prepared_tables(spark, root))
     )
 
 
@@ -152,7 +164,7 @@ def cell_name_site_anomalies(
 
 def inventory_drop_audit(spark: SparkSession, root: str) -> DataFrame:
     """LTE cells the inventory drops, with the reasons."""
-    return audits.inventory_drop_audit(read_tables(spark, root))
+    return audits.inventory_drop_audit(prepared_tables(spark, root))
 
 
 def duplicate_parameter_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +179,7 @@ def parameter_table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def nodes_with_multiple_ips(spark: SparkSession, root: str) -> DataFrame:
     """LTE nodes with more than one address row."""
-    return audits.nodes_with_multiple_ips(read_tables(spark, root))
+    return audits.nodes_with_multiple_ips(prepared_tables(spark, root))
 
 
 def plan_vs_actual_changes(
@@ -213,13 +225,13 @@ def eutra_cell_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def pci_psc_conflicts_per_site(spark: SparkSession, root: str) -> DataFrame:
     """PCI/PSC codes repeated on one carrier of a site."""
-    t = read_tables(spark, root)
+    t = prepared_tables(spark, root)
     return network.pci_psc_conflicts(inventory.lte_cells(t), umts.umts_cells(t))
 
 
 def approx_distinct_sites_per_layer(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct sites per LTE layer."""
-    return network.approx_distinct_sites_per_layer(inventory.lte_inventory(read_tables(spark, root)))
+    return network.approx_distinct_sites_per_layer(inventory.lte_inventory(prepared_tables(spark, root)))
 
 
 def approx_cells_per_node_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -229,17 +241,17 @@ def approx_cells_per_node_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 def ip_conflicts_across_sites(spark: SparkSession, root: str) -> DataFrame:
     """Addresses that appear on more than one site."""
-    return network.ip_conflicts_across_sites(network.ip_report_for(read_tables(spark, root)))
+    return network.ip_conflicts_across_sites(network.ip_report_for(prepared_tables(spark, root)))
 
 
 def shared_ip_lte_3g(spark: SparkSession, root: str) -> DataFrame:
     """Site addresses used by both the LTE and the 3G node."""
-    return network.shared_ip_lte_3g(network.ip_report_for(read_tables(spark, root)))
+    return network.shared_ip_lte_3g(network.ip_report_for(prepared_tables(spark, root)))
 
 
 def txrx_signature_distribution(spark: SparkSession, root: str) -> DataFrame:
     """LTE cells per layer and antenna signature."""
-    return network.txrx_signature_distribution(inventory.lte_inventory(read_tables(spark, root)))
+    return network.txrx_signature_distribution(inventory.lte_inventory(prepared_tables(spark, root)))
 
 
 def module_product_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -259,13 +271,13 @@ def mimo_mode_by_layer(spark: SparkSession, root: str) -> DataFrame:
 
 def frequency_usage(spark: SparkSession, root: str) -> DataFrame:
     """Cells and sites per LTE and 3G carrier."""
-    t = read_tables(spark, root)
+    t = prepared_tables(spark, root)
     return network.frequency_usage(inventory.lte_cells(t), umts.umts_cells(t))
 
 
 def site_cell_state_counts(spark: SparkSession, root: str) -> DataFrame:
     """Locked and barred cell counts per site."""
-    t = read_tables(spark, root)
+    t = prepared_tables(spark, root)
     return network.site_cell_state_counts(inventory.lte_cells(t), umts.umts_cells(t))
 
 
@@ -276,7 +288,7 @@ def site_lte_bandwidth_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def node_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per LTE node with cells, sites, modules, RF sharing and IPs."""
-    t = read_tables(spark, root)
+    t = prepared_tables(spark, root)
     return network.node_summary(
         inventory.lte_cells(t),
         inventory.node_radio_modules(t),
@@ -293,12 +305,12 @@ def site_technology_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def layer_parameter_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Site layers whose cells disagree on a setting."""
-    return network.layer_parameter_mismatch(inventory.lte_inventory(read_tables(spark, root)))
+    return network.layer_parameter_mismatch(inventory.lte_inventory(prepared_tables(spark, root)))
 
 
 def network_layer_summary(spark: SparkSession, root: str) -> DataFrame:
     """LTE cells, sites and nodes per layer."""
-    return network.network_layer_summary(inventory.lte_inventory(read_tables(spark, root)))
+    return network.network_layer_summary(inventory.lte_inventory(prepared_tables(spark, root)))
 
 
 def multi_site_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -308,13 +320,13 @@ def multi_site_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 def sites_with_multiple_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Sites served by more than one node of a technology."""
-    t = read_tables(spark, root)
+    t = prepared_tables(spark, root)
     return network.sites_with_multiple_nodes(inventory.lte_cells(t), umts.umts_cells(t))
 
 
 def site_node_map(spark: SparkSession, root: str) -> DataFrame:
     """LTE and 3G node numbers per site."""
-    t = read_tables(spark, root)
+    t = prepared_tables(spark, root)
     return network.site_node_map(inventory.lte_cells(t), umts.umts_cells(t))
 
 
@@ -331,3 +343,47 @@ def registry_ancestor_paths(spark: SparkSession, root: str) -> DataFrame:
 def node_subtree_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Objects under each LTE or 3G node, over all levels."""
     return audits.node_subtree_sizes(read_tables(spark, root)[REGISTRY])
+
+
+# Report export and entry point ----------------------------------------------
+
+
+def _work_dir(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+
+
+def site_reports_export(
+    spark: SparkSession, root: str, out_root: str | None = None, sites=None
+) -> DataFrame:
+    """Write the three site reports as tab-separated text (by default under
+    the session's shared folder) and return ``(report, rows)`` read back
+    from the written files."""
+    out = out_root or _work_dir(spark, "exports/site_reports")
+    lte, cells3g = _cell_tables(spark, root)
+    written = reports.export_site_reports(lte, cells3g, out, sites)
+    counts = [
+        spark.read.option("sep", "\t").option("header", True).csv(path)
+        .groupBy().count().selectExpr(f"'{name}' AS report", "count AS rows")
+        for name, path in written.items()
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def site_report_entry(
+    spark: SparkSession,
+    root: str,
+    store: str | None = None,
+    run_date: dt.date | None = None,
+    sites=None,
+) -> DataFrame:
+    """Live pull of the dump saved as the ``run_date`` snapshot (today by
+    default), then the reports from the newest saved snapshot; returns the
+    cell sheet (the other two reports come from ``entry.site_reports``)."""
+    store = store or _work_dir(spark, "snapshots")
+    run_date = run_date or dt.date.today()
+    entry.cell_tables(spark, "live", read_tables(spark, root), store, save_date=run_date)
+    lte, cells3g = entry.cell_tables(spark, "latest", store=store)
+    return entry.site_reports(lte, cells3g, sites)["cell_sheet"]

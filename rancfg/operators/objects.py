@@ -13,8 +13,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rancfg.functions.columns import dn_id
+
 ACTIVE = 1
 
+# Id tokens read out of every DN once, into ``key_<class>`` columns.
+KEY_CLASSES = ("MRBTS", "LNCEL", "LCELL", "WBTS", "RNC")
+
+
+def key_col(cls: str) -> str:
+    """Name of the keyed-registry column holding the id after ``<cls>-``."""
+    return f"key_{cls.lower()}"
+
+
+def object_keys(registry: DataFrame) -> DataFrame:
+    """The registry with the ids its DNs carry: ``co_gid, co_parent_gid,
+    co_dn, co_name`` and one ``key_<class>`` column per class in
+    ``KEY_CLASSES`` (text, NULL when absent; see ``dn_id``)."""
+    return registry.select(
+        "co_gid",
+        "co_parent_gid",
+        "co_dn",
+        "co_name",
+        *[dn_id("co_dn", c).alias(key_col(c)) for c in KEY_CLASSES],
+    )
+
+
+def keyed_objects(tables) -> DataFrame:
+    """The keyed registry of a set of tables: a materialized one when the
+    tables carry it (``Tables.with_keyed_objects``), else computed lazily, in
+    which case Spark keeps only the key columns a plan uses."""
+    make = getattr(tables, "keyed_objects", None)
+    if callable(make):
+        return make()
+    from rancfg.sources.schemas import REGISTRY
+
+    return object_keys(tables[REGISTRY])
+
 
 def active(params: DataFrame, conf_id: int = ACTIVE) -> DataFrame:
     """Rows of one configuration (1 is the active one); reaches the scan as a

@@ -21,13 +21,12 @@ from rancfg.functions import labels
 from rancfg.functions.columns import (
     cell_key,
     decode,
-    dn_id,
     freq_bw,
     layer_of,
     site_of,
 )
-from rancfg.operators.objects import ACTIVE, active, child_rows, with_object
-from rancfg.sources.schemas import LTE_INVENTORY, REGISTRY
+from rancfg.operators.objects import ACTIVE, active, child_rows, keyed_objects, with_object
+from rancfg.sources.schemas import LTE_INVENTORY
 
 Tables = Mapping[str, DataFrame]
 
@@ -39,18 +38,18 @@ def node_ips(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     Rows whose object has no registry row, or whose DN has no ``MRBTS-<n>``,
     are left out. Not de-duplicated.
     """
-    ipno = with_object(active(tables["c_lte_ipno"], conf_id), tables[REGISTRY])
+    ipno = with_object(active(tables["c_lte_ipno"], conf_id), keyed_objects(tables), "key_mrbts")
     return ipno.select(
-        dn_id("co_dn", "MRBTS").alias("MRBTS"), F.col("ipno_mpia_8").alias("IP")
+        F.col("key_mrbts").alias("MRBTS"), F.col("ipno_mpia_8").alias("IP")
     ).where(F.col("MRBTS").isNotNull())
 
 
 def module_rows(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     """``(MRBTS, product)``: configured radio modules with a node key; a
     missing product name becomes ``'X'``."""
-    rmod = with_object(active(tables["c_srer_rmod_r"], conf_id), tables[REGISTRY])
+    rmod = with_object(active(tables["c_srer_rmod_r"], conf_id), keyed_objects(tables), "key_mrbts")
     return rmod.select(
-        dn_id("co_dn", "MRBTS").alias("MRBTS"),
+        F.col("key_mrbts").alias("MRBTS"),
         F.coalesce(F.col("rmod_r_product_name"), F.lit("X")).alias("product"),
     ).where(F.col("MRBTS").isNotNull())
 
@@ -77,9 +76,9 @@ def node_rf_sharing(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
 
     Unknown codes and NULL give NULL. Not de-duplicated.
     """
-    mnl = with_object(active(tables["c_srm_mnl_r"], conf_id), tables[REGISTRY])
+    mnl = with_object(active(tables["c_srm_mnl_r"], conf_id), keyed_objects(tables), "key_mrbts")
     return mnl.select(
-        dn_id("co_dn", "MRBTS").alias("MRBTS"),
+        F.col("key_mrbts").alias("MRBTS"),
         decode("mnl_r_5r64499srt", labels.RF_SHARING).alias("Rfsharing"),
     ).where(F.col("MRBTS").isNotNull())
 
@@ -88,11 +87,12 @@ def channel_rows(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     """``(CELLID, MRBTS, ch_direction)``: configured antenna channels keyed by
     ``<MRBTS>-<LCELL>`` from their DN, with directions other than TX (1) and
     RX (2) dropped."""
-    ch = with_object(active(tables["c_srm_ch"], conf_id), tables[REGISTRY])
-    mrbts = dn_id("co_dn", "MRBTS")
+    ch = with_object(
+        active(tables["c_srm_ch"], conf_id), keyed_objects(tables), "key_mrbts", "key_lcell"
+    )
     return ch.select(
-        cell_key(mrbts, dn_id("co_dn", "LCELL")).alias("CELLID"),
-        mrbts.alias("MRBTS"),
+        cell_key("key_mrbts", "key_lcell").alias("CELLID"),
+        F.col("key_mrbts").alias("MRBTS"),
         "ch_direction",
     ).where(F.col("CELLID").isNotNull() & F.col("ch_direction").isin(1, 2))
 
@@ -126,9 +126,10 @@ def carrier_rows(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     lacks a node or cell number are dropped. Both cell-side joins use the
     same key, so Spark shuffles the carrier side once for the two of them.
     """
-    reg = tables[REGISTRY]
-    fdd = with_object(active(tables["c_lte_lncel_fdd"], conf_id), reg).select(
-        "co_dn",
+    reg = keyed_objects(tables)
+    fdd = with_object(active(tables["c_lte_lncel_fdd"], conf_id), reg, "key_mrbts", "key_lncel").select(
+        F.col("key_mrbts").alias("MRBTS"),
+        F.col("key_lncel").alias("lncel_id"),
         "co_parent_gid",
         "lncel_fdd_earfcn_dl",
         "lncel_fdd_dl_ch_bw",
@@ -145,9 +146,7 @@ def carrier_rows(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     cells = fdd.join(lncel, fdd["co_parent_gid"] == lncel["lncel_gid"])
     sib = child_rows(active(tables["c_lte_sib"], conf_id), reg, "sib_parent_gid")
     cells = cells.join(sib, cells["lncel_gid"] == sib["sib_parent_gid"], "left")
-    return cells.withColumns(
-        {"MRBTS": dn_id("co_dn", "MRBTS"), "lncel_id": dn_id("co_dn", "LNCEL")}
-    ).where(F.col("MRBTS").isNotNull() & F.col("lncel_id").isNotNull())
+    return cells.where(F.col("MRBTS").isNotNull() & F.col("lncel_id").isNotNull())
 
 
 def lte_cells(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:

@@ -20,13 +20,12 @@ from rancfg.functions.columns import (
     cell_key,
     count_distinct_with_null,
     distinct_text,
-    dn_id,
     layer_of,
     layer_rank,
     site_of,
     sorted_set,
 )
-from rancfg.operators.objects import ACTIVE, active, with_object
+from rancfg.operators.objects import ACTIVE, active, keyed_objects, with_object
 from rancfg.plans import inventory
 from rancfg.functions.labels import LAYER_LABELS
 from rancfg.plans.reports import (
@@ -37,7 +36,6 @@ from rancfg.plans.reports import (
 )
 from rancfg.plans.sqltext import with_views
 from rancfg.plans.umts import UMTS_CELLS_SQL, umts_cells
-from rancfg.sources.schemas import REGISTRY
 
 Tables = Mapping[str, DataFrame]
 
@@ -345,10 +343,12 @@ def site_node_map(cells: DataFrame, umts: DataFrame) -> DataFrame:
 def umts_rnc_summary(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     """Per RNC: distinct 3G nodes, cells (objects) and sites of its configured
     WCEL rows, read from each cell's DN and name."""
-    wcel = with_object(active(tables["c_rnc_wcel"], conf_id), tables[REGISTRY], "co_name")
+    wcel = with_object(
+        active(tables["c_rnc_wcel"], conf_id), keyed_objects(tables), "co_name", "key_rnc", "key_wbts"
+    )
     rows = wcel.select(
-        dn_id("co_dn", "RNC").alias("rnc"),
-        dn_id("co_dn", "WBTS").alias("wbts"),
+        F.col("key_rnc").alias("rnc"),
+        F.col("key_wbts").alias("wbts"),
         "obj_gid",
         site_of("co_name").alias("site"),
     ).where(F.col("rnc").isNotNull() & F.col("wbts").isNotNull())

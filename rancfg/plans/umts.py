@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rancfg.functions import labels
-from rancfg.functions.columns import decode, dn_id, site_of
-from rancfg.operators.objects import ACTIVE, active, with_object
+from rancfg.functions.columns import decode, site_of
+from rancfg.operators.objects import ACTIVE, active, keyed_objects, with_object
 from rancfg.plans.sites import for_sites
-from rancfg.sources.schemas import REGISTRY, UMTS_CELLS
+from rancfg.sources.schemas import UMTS_CELLS
 
 Tables = Mapping[str, DataFrame]
 
@@ -25,13 +25,15 @@ def umts_cells(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     across RNCs; rows without one are dropped. The name comes from the
     registry and the address from the parent node.
     """
-    wcel = with_object(active(tables["c_rnc_wcel"], conf_id), tables[REGISTRY], "co_name")
+    wcel = with_object(
+        active(tables["c_rnc_wcel"], conf_id), keyed_objects(tables), "co_name", "key_wbts"
+    )
     wbts = active(tables["c_rnc_wbts"], conf_id).select(
         F.col("obj_gid").alias("wbts_gid"), "wbts_btsip_address"
     )
     cells = wcel.join(wbts, wcel["co_parent_gid"] == wbts["wbts_gid"])
     out = cells.select(
-        dn_id("co_dn", "WBTS").alias("co_dn"),
+        F.col("key_wbts").alias("co_dn"),
         site_of("co_name").alias("Site"),
         "co_name",
         "wcel_c_id",

@@ -12,6 +12,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rancfg.operators.objects import object_keys
+from rancfg.session import checkpoint_dir
 from rancfg.sources.schemas import PARAMETER_TABLES, REGISTRY, SOURCE_SCHEMAS
 
 
@@ -36,6 +38,7 @@ class Tables(Mapping[str, DataFrame]):
         self.fmt = fmt
         self.suffix = suffix
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._keyed: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
@@ -63,6 +66,28 @@ class Tables(Mapping[str, DataFrame]):
         merged = {**self._frames, **{k.lower(): v for k, v in frames.items()}}
         return Tables(self.spark, self.root, self.fmt, self.suffix, merged)
 
+    def keyed_objects(self) -> DataFrame:
+        """The registry with its DN ids (see ``object_keys``)."""
+        if self._keyed is None:
+            self._keyed = object_keys(self[REGISTRY])
+        return self._keyed
+
+    def with_keyed_objects(self, partitions: int | None = None) -> "Tables":
+        """A copy whose keyed registry is computed once and kept.
+
+        The registry is hash-partitioned by object id, its DN ids are read in
+        parallel, and the result is written to the session's checkpoint
+        folder. Every builder of a job then joins to that copy instead of
+        rescanning the registry and re-reading the DNs, and joins on the
+        object id find it already partitioned by that key.
+        """
+        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        checkpoint_dir(self.spark)
+        keyed = object_keys(self[REGISTRY].repartition(n, "co_gid")).checkpoint(eager=True)
+        copy = Tables(self.spark, self.root, self.fmt, self.suffix, self._frames)
+        copy._keyed = keyed
+        return copy
+
 
 def read_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
     """The source tables stored as ``<root>/<name>.parquet`` (or another format)."""
