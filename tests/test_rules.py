@@ -152,7 +152,9 @@ def test_module_counts_add_up(spark, sf001):
     rmod = inventory.node_radio_modules(t)
     counts = rmod.select(
         F.aggregate(
-            F.transform(F.split("RMOD", " "), lambda x: F.split(x, "x").getItem(0).cast("long")),
+            F.transform(
+                F.regexp_extract_all("RMOD", F.lit(r"(?:^| )([0-9]+)x"), 1), lambda x: x.cast("long")
+            ),
             F.lit(0).cast("long"),
             lambda a, b: a + b,
         ).alias("n")
