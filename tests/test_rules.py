@@ -168,4 +168,4 @@ def test_plan_has_no_python_or_cartesian(spark, sf001):
     plan = inventory.lte_inventory(read_tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "PushedFilters: [IsNotNull(conf_id), EqualTo(conf_id,1)]" in plan
+    assert plan.count("EqualTo(conf_id,1)") >= 7
