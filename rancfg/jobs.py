@@ -108,6 +108,14 @@ def site_hardware_check_dense(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sort_report(spark: SparkSession, root: str) -> DataFrame:
+    """The hardware check in report order, with each row's position within
+    its site (layers in category order)."""
+    return reports.ordered_hardware_check(
+        reports.hardware_check(inventory.lte_inventory(prepared_tables(spark, root)))
+    )
+
+
 def site_cell_sheet(spark: SparkSession, root: str) -> DataFrame:
     """LTE and 3G cells of every site under the nine-column sheet layout."""
     lte, cells3g = _cell_tables(spark, root)

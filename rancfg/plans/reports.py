@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rancfg.functions.columns import distinct_text
+from rancfg.functions.columns import distinct_text, layer_rank
 from rancfg.functions.labels import LAYER_LABELS
 from rancfg.plans.sites import for_sites
 
@@ -126,6 +126,22 @@ def cell_sheet(lte: DataFrame, umts: DataFrame, sites: Sites = None) -> DataFram
     return lte_rows.unionByName(umts_rows)
 
 
+def ordered_hardware_check(check: DataFrame) -> DataFrame:
+    """The hardware check in report order: by site, then layers in their
+    category order (not alphabetical). ``position`` numbers a site's rows
+    from 1; the window per site holds at most eleven rows, one per layer."""
+    ranked = check.withColumn("layer_rank", layer_rank("Layer"))
+    w = Window.partitionBy("Site").orderBy("layer_rank")
+    return ranked.withColumn("position", F.row_number().over(w)).orderBy("Site", "position")
+
+
+def ordered_cell_sheet(sheet: DataFrame) -> DataFrame:
+    """The cell sheet in report order: by site, LTE rows before 3G rows,
+    then by node, sector name and cell id. A range-partitioned sort, so no
+    site's rows (a dirty site code can gather many) meet in one task."""
+    return sheet.orderBy("Site Name", "tech_rank", "MRBTS/WBTS", "Sector Name", "Cell ID")
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Write a report as tab-separated text with a header (one folder of part
     files). Leading and trailing spaces in values are kept."""
@@ -207,3 +223,10 @@ SELECT co_dn, Site, co_name, wcel_c_id, CAST(wcel_uarfcn AS VARCHAR), wcel_pri_s
   wcel_acs_31, wcel_cell_barred, wcel_cell_reserved, 2
 FROM umts_cells WHERE Site IS NOT NULL
 """
+
+SORT_REPORT_SQL = f"""
+WITH h AS ({SITE_HARDWARE_CHECK_SQL})
+SELECT h.*, CASE Layer {" ".join(f"WHEN '{x}' THEN {i + 1}" for i, x in enumerate(LAYER_LABELS))} END AS layer_rank,
+  row_number() OVER (PARTITION BY Site ORDER BY CASE Layer {" ".join(f"WHEN '{x}' THEN {i + 1}" for i, x in enumerate(LAYER_LABELS))} END) AS position
+FROM h
+"""
