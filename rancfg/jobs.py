@@ -9,6 +9,7 @@ their own tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,11 @@ from rancfg.session import checkpoint_dir
 from rancfg.sources.schemas import REGISTRY
 from rancfg.sources.tables import read_tables
 
+def _work_dir(spark: SparkSession, name: str) -> str:
+    """A folder under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+
+
 # The plan id used by the plan-inventory job when none is given.
 DEFAULT_PLAN = 2
 
@@ -136,9 +142,9 @@ def unknown_code_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, name: str, quarantine: str | None) -> str:
-    """Where a job writes its set-aside rows: the given folder, else a folder
-    named after the job under the session's shared checkpoint folder."""
-    return quarantine or f"{checkpoint_dir(spark).rstrip('/')}/quarantine/{name}"
+    """Where a job writes its set-aside rows: the given (new) folder, else a
+    fresh folder for this run under the session's shared checkpoint folder."""
+    return quarantine or _work_dir(spark, f"quarantine/{name}-{uuid.uuid4().hex[:12]}")
 
 
 def orphan_parameter_rows(
@@ -356,9 +362,6 @@ def node_subtree_sizes(spark: SparkSession, root: str) -> DataFrame:
 # Report export and entry point ----------------------------------------------
 
 
-def _work_dir(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
-
 
 def site_reports_export(
     spark: SparkSession, root: str, out_root: str | None = None, sites=None
@@ -366,7 +369,7 @@ def site_reports_export(
     """Write the three site reports as tab-separated text (by default under
     the session's shared folder) and return ``(report, rows)`` read back
     from the written files."""
-    out = out_root or _work_dir(spark, "exports/site_reports")
+    out = out_root or _work_dir(spark, f"exports/site_reports-{uuid.uuid4().hex[:12]}")
     lte, cells3g = _cell_tables(spark, root)
     written = reports.export_site_reports(lte, cells3g, out, sites)
     counts = [

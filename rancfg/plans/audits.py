@@ -84,7 +84,7 @@ def orphan_parameter_rows(
     and how many distinct objects those are. One row per table, zeros
     included. With ``quarantine`` the orphan rows are written there first."""
     if quarantine:
-        orphan_rows(tables, conf_id).write.mode("overwrite").parquet(quarantine)
+        orphan_rows(tables, conf_id).write.parquet(quarantine)
     keys = _registered(tagged_keys(tables, conf_id=conf_id), tables[REGISTRY])
     counts = keys.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("active_rows"),
@@ -141,7 +141,7 @@ def unresolvable_dn_rows(
         F.size("missing") > 0
     )
     if quarantine:
-        out.write.mode("overwrite").parquet(quarantine)
+        out.write.parquet(quarantine)
     return out
 
 
@@ -275,7 +275,7 @@ def cell_name_site_anomalies(
         .where(F.col("issue").isNotNull())
     )
     if quarantine:
-        out.write.mode("overwrite").parquet(quarantine)
+        out.write.parquet(quarantine)
     return out
 
 

@@ -144,10 +144,10 @@ def ordered_cell_sheet(sheet: DataFrame) -> DataFrame:
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write a report as tab-separated text with a header (one folder of part
-    files). Leading and trailing spaces in values are kept."""
+    files) to a new folder; an existing ``path`` is an error, never replaced.
+    Leading and trailing spaces in values are kept."""
     (
-        df.write.mode("overwrite")
-        .option("sep", "\t")
+        df.write.option("sep", "\t")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

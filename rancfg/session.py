@@ -6,13 +6,18 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: adaptive execution (runtime join strategy,
-# partition coalescing and skewed-partition splitting for the hub node),
-# UTC timestamps, and no web UI.
+# Settings the jobs rely on: adaptive execution (runtime join strategy from
+# measured sizes, partition coalescing, and splitting of skewed join
+# partitions such as the hub node's, even when that adds a shuffle), UTC
+# timestamps, dynamic partition overwrite for dated snapshots, cleanup of
+# checkpoint files no longer referenced, and no web UI.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",

@@ -161,12 +161,12 @@ def land_tables(
 ) -> list[str]:
     """Write source tables to ``<out_root>/<name>.<fmt>`` for later jobs.
 
-    Each table is written by its own distributed job; an existing copy is
-    replaced. Returns the written paths.
+    Each table is written by its own distributed job into a new folder (an
+    existing one is an error). Returns the written paths.
     """
     written = []
     for name in names or list(SOURCE_SCHEMAS):
         path = f"{out_root.rstrip('/')}/{name}.{fmt}"
-        conform(tables[name], name).write.mode("overwrite").format(fmt).save(path)
+        conform(tables[name], name).write.format(fmt).save(path)
         written.append(path)
     return written
