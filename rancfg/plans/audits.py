@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rancfg.functions.columns import dn_id, has_dn_token, site_of, sorted_set
 from rancfg.operators import graph
 from rancfg.operators.objects import ACTIVE, active
+from rancfg.operators.skew import split_join
 from rancfg.plans import inventory
 from rancfg.sources.schemas import PARAMETER_TABLES, REGISTRY, value_columns
 
@@ -170,7 +171,14 @@ def inventory_drop_audit(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
             for flag, df in flags
         ]
     ).groupBy("MRBTS").agg(*[F.max(f).alias(f) for f, _ in flags])
-    joined = cells.join(txrx, "CELLID", "left").join(nodes, "MRBTS", "left")
+    joined = split_join(
+        cells.join(txrx, "CELLID", "left"),
+        nodes,
+        "MRBTS",
+        inventory.hot_nodes(tables),
+        spread_by=["CELLID"],
+        how="left",
+    )
     reasons = F.filter(
         F.array(
             F.when(F.col("has_channels").isNull(), F.lit("no channels")),

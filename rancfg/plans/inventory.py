@@ -26,6 +26,7 @@ from rancfg.functions.columns import (
     site_of,
 )
 from rancfg.operators.objects import ACTIVE, active, child_rows, keyed_objects, with_object
+from rancfg.operators.skew import hot_keys, split_join
 from rancfg.sources.schemas import LTE_INVENTORY
 
 Tables = Mapping[str, DataFrame]
@@ -188,21 +189,46 @@ def node_attributes(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     )
 
 
-def lte_inventory(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
+# Rows of the cell side per task above which a node's rows are split over
+# several tasks when joined to the node-level table.
+ROWS_PER_SPLIT = 200_000
+
+
+def hot_nodes(tables: Tables, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """``(MRBTS, _splits)`` for nodes with more cell-level registry objects
+    (cells, carriers, broadcast settings) than ``rows_per_split``: a cheap
+    over-count of a node's inventory rows, read from the keyed registry."""
+    keyed = keyed_objects(tables)
+    counts = (
+        keyed.where(F.col("key_lncel").isNotNull() & F.col("key_mrbts").isNotNull())
+        .groupBy(F.col("key_mrbts").alias("MRBTS"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return hot_keys(counts, "MRBTS", "n", rows_per_split)
+
+
+def lte_inventory(
+    tables: Tables, conf_id: int = ACTIVE, rows_per_split: int = ROWS_PER_SPLIT
+) -> DataFrame:
     """The 18-column LTE cell inventory.
 
     Cells joined (inner) to their antenna signature on CELLID, then to their
     node's modules, RF sharing and addresses on MRBTS. Row multiplicities
-    follow the inner joins and are never de-duplicated.
+    follow the inner joins and are never de-duplicated. The node join splits
+    hot nodes (see ``rancfg.operators.skew``): a hub node's cells are spread
+    over several tasks and its few node rows copied to each.
     """
-    cells = lte_cells(tables, conf_id)
-    inv = cells.join(cell_txrx(tables, conf_id), "CELLID").join(
-        node_attributes(tables, conf_id), "MRBTS"
+    cells = lte_cells(tables, conf_id).join(cell_txrx(tables, conf_id), "CELLID")
+    inv = split_join(
+        cells,
+        node_attributes(tables, conf_id),
+        "MRBTS",
+        hot_nodes(tables, rows_per_split),
+        spread_by=["CELLID"],
     )
     return inv.select(*LTE_INVENTORY.fieldNames())
 
 
-
 # Reference SQL (DuckDB dialect) stating what each builder returns, over the
 # source tables registered as views under their own names. Tests compare the
 # builders with these statements.

@@ -169,3 +169,15 @@ def test_plan_has_no_python_or_cartesian(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert plan.count("EqualTo(conf_id,1)") >= 7
+
+
+def test_split_join_equals_plain_join(spark, sf001):
+    from collections import Counter
+
+    from rancfg.sources.tables import read_tables
+
+    t = read_tables(spark, sf001)
+    assert inventory.hot_nodes(t, 100).count() >= 1  # the hub node is split
+    plain = Counter(tuple(r) for r in inventory.lte_inventory(t, rows_per_split=10**12).collect())
+    split = Counter(tuple(r) for r in inventory.lte_inventory(t, rows_per_split=100).collect())
+    assert plain == split
