@@ -30,7 +30,7 @@ from rancfg.sources.schemas import CELL_TABLES
 
 DATE_COL = "snapshot_date"
 
-# The reference floor of "latest": only snapshots dated strictly after it.
+# Default floor of "latest": only snapshots dated strictly after it count.
 LATEST_FLOOR = dt.date(2018, 1, 1)
 
 _CSV_WRITE = {
