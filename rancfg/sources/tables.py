@@ -32,13 +32,14 @@ class Tables(Mapping[str, DataFrame]):
         fmt: str = "parquet",
         suffix: str = ".parquet",
         overrides: Mapping[str, DataFrame] | None = None,
+        keyed: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.suffix = suffix
         self._frames: dict[str, DataFrame] = dict(overrides or {})
-        self._keyed: DataFrame | None = None
+        self._keyed: DataFrame | None = keyed
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
@@ -81,12 +82,18 @@ class Tables(Mapping[str, DataFrame]):
         rescanning the registry and re-reading the DNs, and joins on the
         object id find it already partitioned by that key.
         """
-        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        checkpoint_dir(self.spark)
-        keyed = object_keys(self[REGISTRY].repartition(n, "co_gid")).checkpoint(eager=True)
-        copy = Tables(self.spark, self.root, self.fmt, self.suffix, self._frames)
-        copy._keyed = keyed
-        return copy
+        keyed = materialized_keys(self[REGISTRY], partitions)
+        return Tables(self.spark, self.root, self.fmt, self.suffix, self._frames, keyed)
+
+
+def materialized_keys(registry: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The keyed registry (``object_keys``) computed once: hash-partitioned by
+    object id, DN ids read in parallel, written to the session's checkpoint
+    folder."""
+    spark = registry.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(spark)
+    return object_keys(registry.repartition(n, "co_gid")).checkpoint(eager=True)
 
 
 def read_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
