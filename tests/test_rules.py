@@ -181,3 +181,21 @@ def test_split_join_equals_plain_join(spark, sf001):
     plain = Counter(tuple(r) for r in inventory.lte_inventory(t, rows_per_split=10**12).collect())
     split = Counter(tuple(r) for r in inventory.lte_inventory(t, rows_per_split=100).collect())
     assert plain == split
+
+
+def test_conform_casts_source_types(spark):
+    from decimal import Decimal
+
+    from rancfg.sources.tables import conform
+
+    # Made-up rows as a database might hand them back: upper-case names,
+    # decimals for integers, a column missing.
+    raw = spark.createDataFrame(
+        [(Decimal(11), Decimal(1), "192.0.2.1")],
+        "OBJ_GID decimal(20,0), CONF_ID decimal(10,0), IPNO_MPIA_8 string",
+    )
+    out = conform(raw, "c_lte_ipno")
+    assert out.dtypes == [("obj_gid", "bigint"), ("conf_id", "int"), ("ipno_mpia_8", "string")]
+    assert out.first() == (11, 1, "192.0.2.1")
+    wbts = conform(raw.drop("IPNO_MPIA_8"), "c_rnc_wbts")
+    assert wbts.first()["wbts_btsip_address"] is None
