@@ -39,20 +39,46 @@ def changes_between(
     return registry.where(cond)
 
 
-def run_extract(
+def _label(upto: dt.datetime) -> str:
+    return upto.strftime("%Y%m%dT%H%M%S%f")
+
+
+def write_changes(
     spark: SparkSession, registry: DataFrame, state: str, upto: dt.datetime
-) -> DataFrame:
-    """One incremental run up to ``upto``: write the changed rows under
-    ``<state>/runs/upto=<upto>``, then commit ``upto`` as the watermark.
-    Returns the rows written by this run (read back)."""
-    root = state.rstrip("/")
+) -> str:
+    """First half of a run: write the rows changed after the committed
+    watermark and at or before ``upto`` to this run's folder (replacing what
+    an earlier, uncommitted attempt of the same run left there)."""
     after = committed_watermark(spark, state)
-    label = upto.strftime("%Y%m%dT%H%M%S%f")
-    out = f"{root}/{_RUNS}/upto={label}"
+    out = f"{state.rstrip('/')}/{_RUNS}/upto={_label(upto)}"
     changes_between(registry, after, upto).write.mode("overwrite").parquet(out)
+    return out
+
+
+def commit_watermark(spark: SparkSession, state: str, upto: dt.datetime) -> None:
+    """Second half of a run: record ``upto`` as the committed watermark."""
     (
         spark.createDataFrame([(upto,)], "watermark timestamp")
         .write.mode("append")
-        .parquet(f"{root}/{_WATERMARKS}")
+        .parquet(f"{state.rstrip('/')}/{_WATERMARKS}")
     )
+
+
+def run_extract(
+    spark: SparkSession, registry: DataFrame, state: str, upto: dt.datetime
+) -> DataFrame:
+    """One incremental run up to ``upto``: write the changed rows, then
+    commit ``upto``. Returns the rows written by this run (read back)."""
+    out = write_changes(spark, registry, state, upto)
+    commit_watermark(spark, state, upto)
     return spark.read.parquet(out)
+
+
+def committed_changes(spark: SparkSession, state: str) -> DataFrame:
+    """The rows of every committed run; an output folder of a run that was
+    stopped before its commit is not included."""
+    mark = committed_watermark(spark, state)
+    runs = spark.read.parquet(f"{state.rstrip('/')}/{_RUNS}")
+    if mark is None:
+        return runs.where(F.lit(False)).drop("upto")
+    return runs.where(F.col("upto").cast("string") <= F.lit(_label(mark))).drop("upto")

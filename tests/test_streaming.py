@@ -72,3 +72,17 @@ def test_drop_folder_ingest(spark):
         ("2026-03-05_LTE_CFG_QUERRY.csv", "LTE"): (dt.date(2026, 3, 5), 3),
         ("2026-3-9_LTE_CFG_QUERRY.csv", "LTE"): (dt.date(2026, 3, 9), 2),
     }
+
+
+def test_stopped_run_is_redone_once(spark):
+    W = dt.datetime
+    reg = spark.createDataFrame(
+        [(i, None, f"A-{i}", None, W(2026, 1 + i, 1)) for i in range(6)], SOURCE_SCHEMAS[REGISTRY]
+    )
+    state = tempfile.mkdtemp(prefix="extract-")
+    incremental.run_extract(spark, reg, state, W(2026, 2, 15))
+    incremental.write_changes(spark, reg, state, W(2026, 4, 15))  # stopped before its commit
+    assert sorted(r[0] for r in incremental.committed_changes(spark, state).collect()) == [0, 1]
+    incremental.run_extract(spark, reg, state, W(2026, 4, 15))
+    incremental.run_extract(spark, reg, state, W(2026, 12, 31))
+    assert sorted(r[0] for r in incremental.committed_changes(spark, state).collect()) == [0, 1, 2, 3, 4, 5]
