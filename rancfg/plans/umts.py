@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rancfg.functions import labels
 from rancfg.functions.columns import decode, site_of
-from rancfg.operators.objects import ACTIVE, active, keyed_objects, with_object
+from rancfg.operators.objects import ACTIVE, active, keyed_objects, with_object, with_parent
 from rancfg.plans.sites import for_sites
 from rancfg.sources.schemas import UMTS_CELLS
 
@@ -29,9 +29,9 @@ def umts_cells(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
         active(tables["c_rnc_wcel"], conf_id), keyed_objects(tables), "co_name", "key_wbts"
     )
     wbts = active(tables["c_rnc_wbts"], conf_id).select(
-        F.col("obj_gid").alias("wbts_gid"), "wbts_btsip_address"
+        "obj_gid", "conf_id", "wbts_btsip_address"
     )
-    cells = wcel.join(wbts, wcel["co_parent_gid"] == wbts["wbts_gid"])
+    cells = with_parent(wcel, wbts)
     out = cells.select(
         F.col("key_wbts").alias("co_dn"),
         site_of("co_name").alias("Site"),
