@@ -258,24 +258,34 @@ def typed_legacy(rows: DataFrame, tech: str) -> DataFrame:
 
 def read_legacy_files(
     spark: SparkSession,
-    paths: list[str] | str,
+    folder: str,
     tech: str,
     multiline: bool = False,
 ) -> DataFrame:
-    """Raw text rows of legacy files, with ``_path`` (the file's path).
+    """Raw text rows of the ``tech`` entries of a legacy folder, with
+    ``_path`` (the file's path).
 
-    ``multiline`` allows quoted line breaks inside fields; it makes each file
-    one unsplittable read, so it is off by default.
+    Only entries whose name holds the technology tag are listed and read (a
+    path pattern), so the other technology's files and unrelated files are
+    never parsed. ``multiline`` allows quoted line breaks inside fields; it
+    makes each file one unsplittable read, so it is off by default.
     """
-    return (
+    pattern = f"{folder.rstrip('/')}/*{TECH_TAGS[tech]}*"
+    reader = (
         spark.read.schema(legacy_read_schema(tech))
         .option("header", "true")
         .option("escape", '"')
         .option("multiLine", str(multiline).lower())
         .option("recursiveFileLookup", "true")
-        .csv(paths)
-        .withColumn("_path", F.col("_metadata.file_path"))
     )
+    try:
+        rows = reader.csv(pattern)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        rows = spark.createDataFrame([], legacy_read_schema(tech))
+        return rows.withColumn("_path", F.lit(None).cast("string"))
+    return rows.withColumn("_path", F.col("_metadata.file_path"))
 
 
 def legacy_snapshot_import(
