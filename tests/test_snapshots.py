@@ -132,3 +132,26 @@ def test_catalog_and_latest(spark):
         "LTE": (dt.date(2018, 2, 10), "2018-02-10_LTE_CFG_QUERRY.csv", 2),
         "3G": (dt.date(2018, 2, 8), "2018-02-08_3G_CFG_QUERRY.csv", 2),
     }
+
+
+def test_csv_store_round_trip(spark, cells):
+    lte, _ = cells
+    store = tempfile.mkdtemp(prefix="csvstore-")
+    snap.write_snapshot(lte, store, "LTE", D1, fmt="csv")
+    back = snap.select_snapshot(snap.read_snapshots(spark, store, "LTE", fmt="csv"), D1)
+    assert back.schema.simpleString() == lte.schema.simpleString()
+    assert rows(back) == rows(lte)
+
+
+def test_report_tsv_keeps_spaces_and_never_replaces(spark, tmp_path):
+    from rancfg.plans.reports import write_report
+
+    # Made-up report rows with padded text.
+    df = spark.createDataFrame([(" KV0001A ", "a\tb"), ("X", None)], "Site string, IP string")
+    out = str(tmp_path / "report")
+    write_report(df, out)
+    text = "".join(open(p).read() for p in sorted((tmp_path / "report").glob("part-*")))
+    assert text.splitlines()[0] == "Site\tIP"
+    assert " KV0001A " in text
+    with pytest.raises(Exception):
+        write_report(df, out)
