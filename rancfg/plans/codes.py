@@ -37,29 +37,42 @@ KNOWN_CODES = (
 )
 
 
+def _codes_by_table(fields):
+    """Group ``(name, table, column, ...)`` entries by table, keeping order."""
+    by_table: dict[str, list] = {}
+    for entry in fields:
+        by_table.setdefault(entry[1], []).append(entry)
+    return by_table
+
+
+def _unpivot(df: DataFrame, pairs) -> DataFrame:
+    """``(name, code, obj_gid)`` rows: one per input row and (name, column)
+    pair, so each table is scanned once however many coded columns it has."""
+    items = F.array(
+        *[F.struct(F.lit(name).alias("name"), F.col(column).alias("code")) for name, column in pairs]
+    )
+    return df.select("obj_gid", F.inline(items))
+
+
 def lte_label_codes(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     """``(field, code, label, rows)``: every code of the LTE coded fields in
     the configured rows (NULL counted as a code), with the label the
     inventory shows for it (NULL when none) and its number of rows.
 
-    Each field is counted by its own map-side combined aggregation; the
-    per-field results (a handful of rows each) are then stacked.
+    Each table is read once, its coded columns unpivoted into (field, code)
+    rows and counted with map-side partial counts; the label is looked up on
+    the few counted rows.
     """
     parts = []
-    for field, table, column, mapping in LTE_CODED_FIELDS:
-        counts = (
-            active(tables[table], conf_id)
-            .groupBy(F.col(column).alias("code"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        parts.append(
-            counts.select(
-                F.lit(field).alias("field"),
-                "code",
-                decode("code", mapping).alias("label"),
-                "rows",
-            )
+    for table, entries in _codes_by_table(LTE_CODED_FIELDS).items():
+        rows = _unpivot(active(tables[table], conf_id), [(f, c) for f, _, c, _ in entries])
+        counts = rows.groupBy(F.col("name").alias("field"), "code").agg(
+            F.count(F.lit(1)).alias("rows")
         )
+        label = F.lit(None).cast("string")
+        for field, _, _, mapping in entries:
+            label = F.when(F.col("field") == field, decode("code", mapping)).otherwise(label)
+        parts.append(counts.select("field", "code", label.alias("label"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -68,23 +81,23 @@ def lte_label_codes(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
 
 def unknown_code_audit(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     """``(table_name, column_name, code, rows, objects)``: non-NULL codes in
-    configured rows that no label covers, so they show as NULL in reports."""
-    parts = []
+    configured rows that no label covers, so they show as NULL in reports.
+    Each table is read once, its coded columns unpivoted and filtered to
+    unknown codes before counting."""
+    by_table: dict[str, list] = {}
     for table, column, known in KNOWN_CODES:
-        rows = active(tables[table], conf_id).where(
-            F.col(column).isNotNull() & ~F.col(column).isin(*known)
-        )
+        by_table.setdefault(table, []).append((column, known))
+    parts = []
+    for table, cols in by_table.items():
+        rows = _unpivot(active(tables[table], conf_id), [(c, c) for c, _ in cols])
+        unknown = F.lit(False)
+        for column, known in cols:
+            unknown = unknown | ((F.col("name") == column) & ~F.col("code").isin(*known))
+        flagged = rows.where(F.col("code").isNotNull() & unknown)
         parts.append(
-            rows.groupBy(F.col(column).alias("code")).agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_distinct("obj_gid").alias("objects"),
-            ).select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                "code",
-                "rows",
-                "objects",
-            )
+            flagged.groupBy(F.col("name").alias("column_name"), "code")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("obj_gid").alias("objects"))
+            .select(F.lit(table).alias("table_name"), "column_name", "code", "rows", "objects")
         )
     out = parts[0]
     for p in parts[1:]:
