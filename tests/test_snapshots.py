@@ -155,3 +155,13 @@ def test_report_tsv_keeps_spaces_and_never_replaces(spark, tmp_path):
     assert " KV0001A " in text
     with pytest.raises(Exception):
         write_report(df, out)
+
+
+def test_date_selection_prunes_partitions(spark, cells):
+    lte, _ = cells
+    store = tempfile.mkdtemp(prefix="store-")
+    snap.write_snapshot(lte, store, "LTE", D1)
+    snap.write_snapshot(lte, store, "LTE", D2)
+    df = snap.select_snapshot(snap.read_snapshots(spark, store, "LTE"), D1)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan and "2026-03-05" in plan
