@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rancfg.llm import decontaminate, licenses, mixing, quality, secrets
+from rancfg.llm import decontaminate, html_text, jaccard, licenses, lines, mixing, paragraphs, quality, secrets, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,28 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     return mixing.mix_documents(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that has a near copy, with the one that stays."""
+    return lines.duplicate_lines(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that has a near copy, with the one that stays."""
+    return paragraphs.duplicate_paragraphs(_table(spark, folder, "documents"))
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return jaccard.similar_documents(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text(_table(spark, folder, "pages"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC archives and read back by the index."""
+    return warc.archive_round_trip(_table(spark, folder, "pages"))
