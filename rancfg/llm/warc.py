@@ -25,7 +25,8 @@ from rancfg.llm.storage import fresh_path, stored
 INDEX = "page_id long, url string, file string, offset long, length long, digest string, record_type string"
 #: Bytes between two records that are read rather than skipped, and the most in one request.
 GAP, REQUEST = 1 << 16, 1 << 24
-SHARE = 1 << 26
+#: Bytes of archives that one task reads, roughly.
+SHARE = 1 << 24
 
 
 def _record_id(page_id: int | None) -> str:
@@ -132,7 +133,9 @@ def read_archives(index: DataFrame, folder: str, payloads: bool = True) -> DataF
                 at = to
 
     places = index.select("page_id", "file", "offset", "length")
-    return places.repartition("file", F.floor(F.col("offset") / SHARE)).sortWithinPartitions("file", "offset").mapInArrow(fetch, _READ)
+    # The index is small where the archives are large, so its own size must not set the number of tasks.
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // SHARE
+    return places.repartition(tasks, "file", F.floor(F.col("offset") / SHARE)).sortWithinPartitions("file", "offset").mapInArrow(fetch, _READ)
 
 
 _READ_ARROW = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
