@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rancfg.llm.near import candidate_edges, components, keyed, small, verify
-from rancfg.llm.shingles import buffer_of, mix, word_hashes, word_shingles
+from rancfg.llm.near import candidate_edges, components, keyed, sketch, small, verify
+from rancfg.llm.shingles import buffer_of, least_hashes, mix, word_hashes, word_shingles
 from rancfg.llm.storage import stored
 
 PERCENT = 80
@@ -101,11 +101,14 @@ def _describe(batches):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_ids(sets).view(np.int64))], names=["doc_id", "n_shingles", "unit"])
 
 
-def _keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     sets = shingle_sets(batch.column("text"))
     units, first = np.unique(set_ids(sets), return_index=True)
-    found = [segment_keys(sets[i]) for i in first]
-    return np.concatenate([np.zeros(0, np.uint64), *found]), np.repeat(units, [len(k) for k in found])
+    chosen = [sets[i] for i in first]
+    found = [segment_keys(s) for s in chosen]
+    a, b = sketch(least_hashes(np.concatenate(chosen), np.cumsum([0, *map(len, chosen)]), 128)) if chosen else (units, units)
+    counts = [len(k) for k in found]
+    return np.concatenate([np.zeros(0, np.uint64), *found]), np.repeat(units, counts), np.repeat(a, counts), np.repeat(b, counts)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rancfg.llm.passages import bands_needed, duplicate_passages
 from rancfg.llm.shingles import char_shingles, mix
 
-PERCENT, ROWS = 80, 3
+PERCENT, ROWS = 80, 5
 BANDS = bands_needed(ROWS, PERCENT, 0.995)
 
 
@@ -25,7 +25,7 @@ def line_signature(column: pa.Array) -> np.ndarray:
     each bin gives its least. An empty bin takes the value of the next full
     one, marked with the distance."""
     values, rows = char_shingles(column)
-    n, width = len(column), ROWS * BANDS
+    n, width = len(column), 128
     none = np.uint64(2**64 - 1)
     out = np.full(n * width, none)
     bins = ((values >> np.uint64(32)) * np.uint64(width)) >> np.uint64(32)
@@ -54,4 +54,4 @@ def duplicate_lines(docs: DataFrame, least_chars: int = 30) -> DataFrame:
     that share a place, so one of them doesn't remove the other; NULL ids sort
     last.
     """
-    return duplicate_passages(docs, F.length("line") >= least_chars, line_signature, ROWS, line_sets, PERCENT)
+    return duplicate_passages(docs, F.length("line") >= least_chars, line_signature, ROWS, BANDS, line_sets, PERCENT)

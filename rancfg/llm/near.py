@@ -1,7 +1,8 @@
 """Group near-duplicate texts: candidates by shared keys, then exact checks.
 
 Operators hash every text to keys such that similar texts share one. Texts
-that share keys, directly or through others, form a candidate group. Inside a
+that share keys and have like sketches, directly or through others, form a
+candidate group. Inside a
 group all pairs are compared exactly, in blocks of bounded size and by matrix
 products over the shingles that occur more than once, and only a spanning
 forest of the found links leaves a block. So a group of n copies costs n rows
@@ -24,6 +25,8 @@ from rancfg.llm.storage import stored
 SMALL_ROWS = 1_000_000
 #: Shingles compared in one block: 8 bytes each, a few times over.
 BLOCK_SHINGLES = 2_000_000
+#: Bits of 128 in which the sketches of similar texts may differ.
+FAR_BITS = 36
 
 
 def small(table: DataFrame) -> DataFrame:
@@ -32,60 +35,90 @@ def small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= SMALL_ROWS else table
 
 
-def combine(key: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer ``(key, unit)`` rows that connect the same units.
-
-    Of the units with one key in this batch, only the first keeps it; the
-    others are tied to that unit by a key of its own, once however many keys
-    they share. Groups of many copies thus shrink before the shuffle.
-    """
-    if not len(key):
-        return key, unit
-    order = np.argsort(key, kind="stable")
-    sorted_key = key[order]
-    first = np.flatnonzero(np.append(True, sorted_key[1:] != sorted_key[:-1]))
-    leader = np.empty_like(unit)
-    leader[order] = np.repeat(unit[order[first]], np.diff(np.append(first, len(key))))
-    kept = np.sort(order[first])  # in the given order, which compresses better
-    tied = unit != leader
-    pairs = np.unique(np.stack([leader[tied], unit[tied]], axis=1), axis=0) if tied.any() else np.zeros((0, 2), np.uint64)
-    leaders = np.unique(pairs[:, 0])
-    own = lambda u: mix(u ^ np.uint64(0x5851F42D4C957F2D))
-    return np.concatenate([key[kept], own(leaders), own(pairs[:, 0])]), np.concatenate([unit[kept], leaders, pairs[:, 1]])
-
-
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()], names=list(columns))
 
 
-def keyed(texts: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``(key, unit)`` rows for a frame of texts: ``keys`` gives both arrays
-    for a batch of it."""
+def sketch(least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One bit of each of 128 MinHash values per row, as two numbers. Two
+    texts with a Jaccard index of J differ in (1 - J) / 2 of the bits."""
+    bits = np.packbits((mix(least) & np.uint64(1)).astype(bool), axis=1).view(np.uint64)
+    return bits[:, 0].copy(), bits[:, 1].copy()
+
+
+def keyed(texts: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
+    """``(key, unit, a, b)`` rows for a frame of texts: ``keys`` gives these
+    four arrays for a batch of it; ``a`` and ``b`` are the unit's ``sketch``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, unit = combine(*keys(batch))
-            yield _batch(key=key, unit=unit)
+            yield _batch(**dict(zip(("key", "unit", "a", "b"), keys(batch))))
+
+    return texts.mapInArrow(run, "key long, unit long, a long, b long")
+
+
+def _near(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(a[i] ^ a[j]).astype(np.int16) + np.bitwise_count(b[i] ^ b[j]) <= FAR_BITS
 
-    return texts.mapInArrow(run, "key long, unit long")
+
+def _ties(key: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions ``(i, j)`` that connect all rows of a key whose sketches are
+    near each other. ``key`` is sorted.
+
+    Rows near the first one of their key are tied to it. Only the others are
+    compared with all rows of the key.
+    """
+    start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    sizes = np.diff(np.append(start, len(key)))
+    every, first = np.arange(len(key)), np.repeat(start, sizes)
+    near = _near(a, b, every, first)
+    found = [(first[near], every[near])]
+    apart = np.add.reduceat(~near, start)
+    few = np.repeat((apart > 0) & (sizes <= 32), sizes)
+    rows = every[few]
+    for k in range(1, int(sizes[(apart > 0) & (sizes <= 32)].max(initial=1))):
+        i, j = rows[:-k], rows[k:]
+        same = first[i] == first[j]
+        i, j = i[same], j[same]
+        close = _near(a, b, i, j)
+        found.append((i[close], j[close]))
+    for at, size in zip(start[(apart > 0) & (sizes > 32)], sizes[(apart > 0) & (sizes > 32)]):
+        label = np.where(near[at : at + size], 0, np.arange(size))
+        inside = np.arange(at, at + size)
+        for i in np.flatnonzero(~near[at : at + size]):
+            old = np.unique(label[_near(a, b, np.full(size, at + i), inside)])
+            if len(old) > 1:
+                label[np.isin(label, old)] = old[0]
+        found.append((at + label, inside))
+    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
 
 def candidate_edges(rows: DataFrame) -> DataFrame:
-    """``(a, b)``, a < b: units that share a key, each tied to the least unit
-    of the key. A task holds two numbers for each row of its partition."""
+    """``(a, b)``: units that share a key and may be similar, tied so that any
+    two of them are connected. A task holds four numbers for each row of its
+    partition.
+
+    Texts often share a key by a common passage only. Their sketches tell:
+    at a Jaccard index of 0.8 or more, 128 bits differ in more than
+    ``FAR_BITS`` with a probability below one in 10**8.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+        parts = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
         if not parts:
             return
-        key, unit = (np.concatenate(x) for x in zip(*parts))
-        del parts
-        order = np.argsort(key)
-        key, unit = key[order], unit[order]
-        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        least = np.repeat(np.minimum.reduceat(unit, first), np.diff(np.append(first, len(key))))
-        tied = unit != least
-        pairs = np.unique(np.stack([least[tied], unit[tied]], axis=1), axis=0) if tied.any() else np.zeros((0, 2), np.int64)
+        key = np.concatenate([x[0] for x in parts])
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        again = np.append(False, key[1:] == key[:-1])
+        shared = again | np.append(again[1:], False)
+        key, order = key[shared], order[shared]
+        if not len(key):
+            return
+        unit, a, b = (np.concatenate([x[i] for x in parts])[order] for i in (1, 2, 3))
+        i, j = _ties(key, a.view(np.uint64), b.view(np.uint64))
+        pairs = np.stack([np.minimum(unit[i], unit[j]), np.maximum(unit[i], unit[j])], axis=1)
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
         for at in range(0, len(pairs), 100_000):
             yield _batch(a=pairs[at : at + 100_000, 0].copy(), b=pairs[at : at + 100_000, 1].copy())
 

@@ -9,21 +9,15 @@ from pyspark.sql import functions as F
 
 from rancfg.llm.jaccard import shingle_sets
 from rancfg.llm.passages import bands_needed, duplicate_passages
-from rancfg.llm.shingles import buffer_of, mix, word_hashes, word_shingles
+from rancfg.llm.shingles import buffer_of, least_hashes, word_hashes, word_shingles
 
 PERCENT, ROWS = 80, 3
 BANDS = bands_needed(ROWS, PERCENT, 0.999)
-_FACTORS = mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def paragraph_signature(column: pa.Array) -> np.ndarray:
-    """The least of each of the hash functions over a paragraph's five-word shingles."""
-    values, rows = word_shingles(*word_hashes(*buffer_of(column)))
-    out = np.full((len(column), len(_FACTORS)), np.uint64(2**64 - 1))
-    some = np.flatnonzero(np.diff(rows) > 0)
-    for k, factor in enumerate(_FACTORS if len(some) else []):
-        out[some, k] = np.minimum.reduceat(values * factor, rows[some])
-    return out
+    """128 MinHash values of each paragraph's five-word shingles."""
+    return least_hashes(*word_shingles(*word_hashes(*buffer_of(column))), 128)
 
 
 def duplicate_paragraphs(docs: DataFrame, least_words: int = 20) -> DataFrame:
@@ -38,4 +32,4 @@ def duplicate_paragraphs(docs: DataFrame, least_words: int = 20) -> DataFrame:
     sort last.
     """
     words = rf"^(?:[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]|$)){{{least_words}}}"
-    return duplicate_passages(docs, F.col("line").rlike(words), paragraph_signature, ROWS, shingle_sets, PERCENT)
+    return duplicate_passages(docs, F.col("line").rlike(words), paragraph_signature, ROWS, BANDS, shingle_sets, PERCENT)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rancfg.llm.near import candidate_edges, components, keyed, small, verify
+from rancfg.llm.near import candidate_edges, components, keyed, sketch, small, verify
 from rancfg.llm.shingles import mix
 from rancfg.llm.storage import stored
 
@@ -32,6 +32,7 @@ def duplicate_passages(
     long_enough: Column,
     signature: Callable[[pa.Array], np.ndarray],
     rows: int,
+    bands: int,
     sets: Callable[[pa.Array], list[np.ndarray]],
     percent: int,
 ) -> DataFrame:
@@ -40,8 +41,8 @@ def duplicate_passages(
 
     ``passage`` counts the lines of a text from 0. ``long_enough`` tells from
     the column ``line`` which ones take part. Equal lines are one unit from the
-    start. Units whose ``signature`` agrees in a band of ``rows`` hashes are
-    candidates; links are exact on ``sets``; groups are connected components.
+    start. Units whose ``signature``, of 128 MinHash values, agrees in one
+    of ``bands`` bands of ``rows`` values are candidates; links are exact on ``sets``; groups are connected components.
     The line with the least ``(doc_id, passage)`` of each group is kept.
     """
     lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("passage", "line")).where(long_enough)
@@ -50,10 +51,11 @@ def duplicate_passages(
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "passage")
     units = stored(placed.groupBy("unit").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size")), "units")
 
-    def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         unit, first = np.unique(batch.column("unit").to_numpy(), return_index=True)
-        found = band_keys(signature(batch.column("line").take(pa.array(first))), rows)
-        return found.ravel(), np.repeat(unit.view(np.uint64), found.shape[1])
+        least = signature(batch.column("line").take(pa.array(first)))
+        found = band_keys(least[:, : rows * bands], rows)
+        return found.ravel(), *(np.repeat(x, bands) for x in (unit.view(np.uint64), *sketch(least)))
 
     groups = components(candidate_edges(keyed(lines.select("unit", "line"), keys)))
     members = stored(groups.join(units, "unit").select("root", "unit", "copies", "size", "first.doc_id", "first.passage"), "members")

@@ -102,3 +102,14 @@ def char_shingles(column: pa.Array, n: int = 5) -> tuple[np.ndarray, np.ndarray]
         there = starts + k < ends
         codes[there] = codes[there] * np.uint64(257) + _BYTES[data[starts[there] + k]]
     return word_shingles(codes, np.searchsorted(starts, offsets), n)
+
+
+def least_hashes(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """MinHash: for each row of ``word_shingles`` the least value of ``count``
+    hash functions."""
+    out = np.full((len(rows) - 1, count), np.uint64(2**64 - 1))
+    some = np.flatnonzero(np.diff(rows) > 0)
+    if len(some):
+        for k, factor in enumerate(mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)):
+            out[some, k] = np.minimum.reduceat(values * factor, rows[some])
+    return out
