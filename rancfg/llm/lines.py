@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rancfg.llm.passages import bands_needed, duplicate_passages
 from rancfg.llm.shingles import char_shingles, mix
 
-PERCENT, ROWS = 80, 5
+PERCENT, ROWS = 80, 4
 BANDS = bands_needed(ROWS, PERCENT, 0.995)
 
 

@@ -80,14 +80,18 @@ def word_shingles(words: np.ndarray, rows: np.ndarray, n: int = 5) -> tuple[np.n
     with fewer words, but not none, has its whole sequence as one shingle."""
     total = np.zeros(len(words), np.uint64)
     counts = np.diff(rows)
-    left = np.repeat(rows[1:], counts) - np.arange(len(words))
     for k in range(n):
-        there = left > k
-        total[there] += words[np.flatnonzero(there) + k] * _PLACES[k]
-    keep = left >= n
-    short = rows[:-1][(counts > 0) & (counts < n)]
+        total[: len(words) - k] += words[k:] * _PLACES[k]
+    # The last n - 1 places of a row reach into the next one.
+    keep = np.ones(len(words), bool)
+    for k in range(1, n):
+        keep[(rows[1:] - k)[counts >= k]] = False
+    few = (counts > 0) & (counts < n)
+    short, size = rows[:-1][few], counts[few]
     keep[short] = True
-    total[short] += counts[(counts > 0) & (counts < n)].astype(np.uint64)
+    total[short] = size.astype(np.uint64)
+    for k in range(n - 1):
+        total[short[size > k]] += words[short[size > k] + k] * _PLACES[k]
     return mix(total[keep]), np.concatenate([[0], np.cumsum(keep)])[rows]
 
 
@@ -97,9 +101,9 @@ def char_shingles(column: pa.Array, n: int = 5) -> tuple[np.ndarray, np.ndarray]
     data, offsets = buffer_of(column)
     starts = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each code point
     ends = np.append(starts[1:], len(data))
-    codes = np.zeros(len(starts), np.uint64)
-    for k in range(4):
-        there = starts + k < ends
+    codes = _FOLDED[data[starts]]
+    for k in range(1, 4):
+        there = np.flatnonzero(ends - starts > k)
         codes[there] = codes[there] * np.uint64(257) + _BYTES[data[starts[there] + k]]
     return word_shingles(codes, np.searchsorted(starts, offsets), n)
 
