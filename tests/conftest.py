@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections import Counter
-from decimal import Decimal
 
 import duckdb
 import pytest
@@ -21,6 +19,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library from here.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     builder = SparkSession.builder.master("local[4]").appName("rancfg-tests")
     for k, v in JOB_CONF.items():
         builder = builder.config(k, v)
@@ -57,30 +58,3 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_for(sf001)
-
-
-def _norm(v):
-    if isinstance(v, float) and v != v:
-        return None
-    if isinstance(v, Decimal):
-        return v.normalize()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def duck_rows(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall())
-
-
-def assert_same(df, con, sql):
-    got, want = rows_of(df), duck_rows(con, sql)
-    extra, missing = got - want, want - got
-    assert not extra and not missing, (
-        f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}; "
-        f"{sum(missing.values())} missing rows, e.g. {list(missing)[:3]}"
-    )

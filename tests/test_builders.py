@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from rancfg.plans import codes, inventory, reports, umts
 from rancfg.plans.sqltext import with_views
 from rancfg.sources.tables import read_tables

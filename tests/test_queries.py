@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from rancfg import jobs
 from rancfg.plans import audits, network
 
