@@ -389,12 +389,20 @@ def site_report_entry(
     store: str | None = None,
     run_date: dt.date | None = None,
     sites=None,
+    mode: str = "live",
+    report: str = "cell_sheet",
 ) -> DataFrame:
-    """Live pull of the dump saved as the ``run_date`` snapshot (today by
-    default), then the reports from the newest saved snapshot; returns the
-    cell sheet (the other two reports come from ``entry.site_reports``)."""
-    store = store or _work_dir(spark, "snapshots")
-    run_date = run_date or dt.date.today()
-    entry.cell_tables(spark, "live", read_tables(spark, root), store, save_date=run_date)
-    lte, cells3g = entry.cell_tables(spark, "latest", store=store)
-    return entry.site_reports(lte, cells3g, sites)["cell_sheet"]
+    """One of the three site reports (``site_ips``, ``hardware_check`` or
+    ``cell_sheet``) from the chosen source.
+
+    ``"live"`` pulls the dump, saves it as the ``run_date`` snapshot (today by
+    default) and reports from that snapshot alone; ``"latest"`` and ``"dated"``
+    (the one of ``run_date``) read a snapshot saved in ``store`` before.
+    Without a ``store``, a live pull is saved in a new folder of its own."""
+    if mode == "live":
+        store = store or _work_dir(spark, f"snapshots-{uuid.uuid4().hex[:12]}")
+        run_date = run_date or dt.date.today()
+        entry.cell_tables(spark, "live", read_tables(spark, root).with_keyed_objects(), store, save_date=run_date)
+        mode = "dated"
+    lte, cells3g = entry.cell_tables(spark, mode, store=store, date=run_date)
+    return entry.site_reports(lte, cells3g, sites)[report]

@@ -23,7 +23,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ancestor_paths(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_paths(registry: DataFrame) -> DataFrame:
     """``(co_gid, depth, root_gid, status)`` for every registry object.
 
     Following parent links from the object: ``'root'`` when the chain ends
@@ -35,11 +35,13 @@ def ancestor_paths(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
     Pointer jumping: every unresolved object keeps a pointer some steps up
     its chain, and each round replaces the pointer by the pointer's own
     pointer, adding their step counts, so a chain of length L resolves in
-    about log2(L) rounds. A round that resolves nothing proves that every
+    about log2(L) rounds. Objects whose parent has no parent of its own are
+    resolved from the start, so no pointer that is still followed ever names a
+    root, under which most objects meet. A round that resolves nothing proves that every
     object still unresolved sits on or above a cycle.
     """
     nodes = registry.select("co_gid", "co_parent_gid")
-    ids = registry.select(F.col("co_gid").alias("_pid"))
+    ids = registry.select(F.col("co_gid").alias("_pid"), F.col("co_parent_gid").isNull().alias("_top"))
     linked = nodes.join(ids, nodes["co_parent_gid"] == ids["_pid"], "left")
     state = linked.select(
         "co_gid",
@@ -47,15 +49,13 @@ def ancestor_paths(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
         .otherwise(F.col("co_gid"))
         .alias("ptr"),
         F.when(F.col("_pid").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
-        F.when(F.col("co_parent_gid").isNull(), F.lit("root"))
+        F.when(F.col("co_parent_gid").isNull() | F.col("_top"), F.lit("root"))
         .when(F.col("_pid").isNull(), F.lit("broken"))
         .alias("status"),
     )
     state = _cut(state)
     unresolved = state.where(F.col("status").isNull()).count()
-    for _ in range(max_rounds):
-        if unresolved == 0:
-            break
+    while unresolved:
         look = state.select(
             F.col("co_gid").alias("_y"),
             F.col("ptr").alias("_yptr"),
@@ -83,9 +83,7 @@ def ancestor_paths(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def descendant_pairs(
-    registry: DataFrame, tops: DataFrame, max_rounds: int = 1 << 16
-) -> DataFrame:
+def descendant_pairs(registry: DataFrame, tops: DataFrame) -> DataFrame:
     """``(top_gid, co_gid)``: every registry object whose parent chain reaches
     one of ``tops`` (a frame with ``co_gid``), the top itself excluded.
 
@@ -104,7 +102,7 @@ def descendant_pairs(
     )
     frontier = tops.select(F.col("co_gid").alias("top_gid"), F.col("co_gid").alias("co_gid"))
     levels = []
-    for _ in range(max_rounds):
+    while True:
         step = _cut(
             frontier.join(edges, frontier["co_gid"] == edges["_parent"])
             .select("top_gid", F.col("_child").alias("co_gid"))

@@ -89,9 +89,10 @@ def approx_distinct_sites_per_layer(lte: DataFrame, lg_k: int = 12) -> DataFrame
     sketch per layer: a fixed-size, mergeable summary, so the layer groups do
     not gather their sites. While a sketch holds few values it keeps them as
     a list and counts them exactly; with ``lg_k = 12`` the relative error of
-    larger counts is about 1.6%."""
+    larger counts is about 1.6%. Sketches pass over empty text, so every code
+    gets a fixed first character."""
     return lte.groupBy("Layer").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("Site", lg_k)).alias("sites_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "Site"), lg_k)).alias("sites_approx")
     )
 
 

@@ -48,8 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Uses ``spark.checkpoint.dir`` (or a folder already set on the context).
-    Only when neither is set, as in a local test session, a fresh local
-    folder is made and set.
+    Only when neither is set in a local session, a fresh local folder is made
+    and set; on a cluster, where executors couldn't read it, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not conf_dir and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not conf_dir:
         conf_dir = tempfile.mkdtemp(prefix="rancfg-ckpt-")
     sc.setCheckpointDir(conf_dir)

@@ -55,22 +55,20 @@ def write_snapshot(
 ) -> str:
     """Save a cell table as the ``tech`` snapshot of ``date``.
 
-    Only that date's partition is replaced; other dates and the other
+    Only that date's partition is replaced, also by an empty table; other dates and the other
     technology are untouched. No row index is written and key columns stay
     text. Returns the technology's dataset path.
     """
     path = f"{store.rstrip('/')}/{tech}"
     cols = CELL_TABLES[tech].fieldNames()
     writer = (
-        df.select(*cols, _as_date(date).alias(DATE_COL))
+        df.select(*cols)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_COL)
         .format(fmt)
     )
     if fmt == "csv":
         writer = writer.options(**_CSV_WRITE)
-    writer.save(path)
+    writer.save(f"{path}/{DATE_COL}={date}")
     return path
 
 
@@ -307,13 +305,15 @@ def import_legacy_snapshots(
     spark: SparkSession, folder: str, store: str, tech: str = "LTE", multiline: bool = False
 ) -> DataFrame:
     """Add the dated legacy ``tech`` files of ``folder`` to the snapshot store
-    under their dates (re-importing replaces those dates, so a rerun adds
-    nothing twice) and return the store's rows of those dates."""
+    under their dates and return the store's rows of those dates. Rows already
+    saved for a date stay, and only rows that it lacks are added, so a rerun
+    adds nothing twice."""
     rows = legacy_snapshot_import(spark, folder, tech, multiline)
+    cols = [*CELL_TABLES[tech].fieldNames(), DATE_COL]
     (
-        rows.select(*CELL_TABLES[tech].fieldNames(), DATE_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        rows.select(*cols)
+        .exceptAll(read_snapshots(spark, store, tech).select(*cols))
+        .write.mode("append")
         .partitionBy(DATE_COL)
         .parquet(f"{store.rstrip('/')}/{tech}")
     )

@@ -111,6 +111,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     cols = []
     for field in schema.fields:
         src = by_lower.get(field.name)
+        if src is None and field.name in ("co_gid", "obj_gid", "conf_id"):
+            raise ValueError(f"{name} has no column {field.name}")
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
@@ -126,7 +128,7 @@ def read_jdbc(
     properties: Mapping[str, str] | None = None,
     num_partitions: int = 64,
     bounds: tuple[int, int] | None = None,
-    conf_id: int | None = 1,
+    conf_id: int | None = None,
     fetchsize: int = 10000,
 ) -> DataFrame:
     """Read one source table over JDBC in ``num_partitions`` parallel slices.
@@ -134,8 +136,8 @@ def read_jdbc(
     Slices are ranges of the object id (``co_gid`` or ``obj_gid``); give
     ``bounds`` as the id range to spread them evenly (Spark does not filter
     rows by the bounds, it only uses them to cut the ranges). For parameter
-    tables ``conf_id`` is applied as a filter that Spark sends to the
-    database. Credentials and the driver class come in ``properties`` from
+    tables a given ``conf_id`` is applied as a filter that Spark sends to the
+    database; by default all configurations are read. Credentials and the driver class come in ``properties`` from
     the caller. The result is cast to the declared schema.
     """
     key = "co_gid" if name == REGISTRY else "obj_gid"
@@ -154,10 +156,10 @@ def read_jdbc(
             .option("upperBound", str(bounds[1]))
             .option("numPartitions", str(num_partitions))
         )
-    df = conform(reader.load(), name)
+    raw = reader.load()
     if conf_id is not None and name in PARAMETER_TABLES:
-        df = df.where(F.col("conf_id") == conf_id)
-    return df
+        raw = raw.where(F.col("conf_id") == conf_id)  # before the cast, or it stays here
+    return conform(raw, name)
 
 
 def land_tables(

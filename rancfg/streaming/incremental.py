@@ -58,7 +58,7 @@ def write_changes(
 def commit_watermark(spark: SparkSession, state: str, upto: dt.datetime) -> None:
     """Second half of a run: record ``upto`` as the committed watermark."""
     (
-        spark.createDataFrame([(upto,)], "watermark timestamp")
+        spark.createDataFrame([(upto, _label(upto))], "watermark timestamp, run string")
         .write.mode("append")
         .parquet(f"{state.rstrip('/')}/{_WATERMARKS}")
     )
@@ -75,10 +75,11 @@ def run_extract(
 
 
 def committed_changes(spark: SparkSession, state: str) -> DataFrame:
-    """The rows of every committed run; an output folder of a run that was
-    stopped before its commit is not included."""
-    mark = committed_watermark(spark, state)
+    """The rows of every committed run. The output folder of a run that was
+    stopped before its commit is never included, because the next run selects
+    its rows again, whatever that run's own watermark is."""
     runs = spark.read.parquet(f"{state.rstrip('/')}/{_RUNS}")
-    if mark is None:
+    if committed_watermark(spark, state) is None:
         return runs.where(F.lit(False)).drop("upto")
-    return runs.where(F.col("upto").cast("string") <= F.lit(_label(mark))).drop("upto")
+    marks = spark.read.parquet(f"{state.rstrip('/')}/{_WATERMARKS}").select("run").distinct()
+    return runs.join(marks, runs["upto"].cast("string") == marks["run"], "left_semi").drop("upto")
