@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rancfg.llm.passages import bands_needed, duplicate_passages
-from rancfg.llm.shingles import char_shingles, mix
+from rancfg.llm.shingles import char_shingles
 
 PERCENT, ROWS = 80, 4
 BANDS = bands_needed(ROWS, PERCENT, 0.995)
@@ -21,25 +21,23 @@ def line_sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def line_signature(column: pa.Array) -> np.ndarray:
-    """One-permutation MinHash: shingles are dealt into bins by their hash, and
-    each bin gives its least. An empty bin takes the value of the next full
+    """One-permutation MinHash: shingles are dealt into 128 bins by the first
+    bits of their hash, and each bin gives its least. An empty bin takes the value of the next full
     one, marked with the distance."""
     values, rows = char_shingles(column)
     n, width = len(column), 128
     none = np.uint64(2**64 - 1)
     out = np.full(n * width, none)
-    bins = ((values >> np.uint64(32)) * np.uint64(width)) >> np.uint64(32)
-    np.minimum.at(out, np.repeat(np.arange(n) * width, np.diff(rows)) + bins.astype(np.int64), mix(values))
+    bins = (values >> np.uint64(57)).view(np.int64)
+    bins += np.repeat(np.arange(n) * width, np.diff(rows))
+    np.minimum.at(out, bins, values)
     out = out.reshape(n, width)
-    full = out.copy()
-    for step in range(1, width):
-        empty = out == none
-        if not empty.any():
-            break
-        after = np.roll(full, -step, axis=1)
-        take = empty & (after != none)
-        out[take] = after[take] + np.uint64(step)
-    return out
+    # The next full bin of each, around the end to the first ones.
+    places = np.where(out == none, 2 * width, np.arange(width))
+    first = places.min(axis=1, keepdims=True, initial=2 * width)
+    after = np.minimum(np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1], first + width)
+    steps = np.where(first < width, after - np.arange(width), 0)
+    return np.take_along_axis(out, (np.arange(width) + steps) % width, axis=1) + steps.astype(np.uint64)
 
 
 def duplicate_lines(docs: DataFrame, least_chars: int = 30) -> DataFrame:

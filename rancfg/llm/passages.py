@@ -53,7 +53,9 @@ def duplicate_passages(
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         unit, first = np.unique(batch.column("unit").to_numpy(), return_index=True)
-        least = signature(batch.column("line").take(pa.array(first)))
+        chosen = batch.column("line").take(pa.array(first))
+        # Arrays of a few hundred lines stay in the processor's cache.
+        least = np.concatenate([signature(chosen.slice(at, 256)) for at in range(0, max(1, len(chosen)), 256)])
         found = band_keys(least[:, : rows * bands], rows)
         return found.ravel(), *(np.repeat(x, bands) for x in (unit.view(np.uint64), *sketch(least)))
 

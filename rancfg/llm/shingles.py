@@ -22,9 +22,12 @@ _INVERSE = pow(_BASE, -1, 2**64)
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of ``x`` over all 64 bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -99,11 +102,13 @@ def char_shingles(column: pa.Array, n: int = 5) -> tuple[np.ndarray, np.ndarray]
     """The hash of every run of ``n`` characters of each row, and row offsets.
     A row with fewer characters, but not none, is one shingle."""
     data, offsets = buffer_of(column)
+    if not (data & 0x80).any():
+        return word_shingles(_FOLDED[data], offsets, n)
     starts = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each code point
     ends = np.append(starts[1:], len(data))
-    codes = _FOLDED[data[starts]]
+    codes, there = _FOLDED[data[starts]], np.arange(len(starts))
     for k in range(1, 4):
-        there = np.flatnonzero(ends - starts > k)
+        there = there[(ends - starts)[there] > k]
         codes[there] = codes[there] * np.uint64(257) + _BYTES[data[starts[there] + k]]
     return word_shingles(codes, np.searchsorted(starts, offsets), n)
 
