@@ -124,9 +124,10 @@ def distinct_text(value: Column | str) -> Column:
 
 
 def count_distinct_with_null(value: Column | str) -> Column:
-    """Aggregate: number of distinct values, NULL counting as one value."""
+    """Aggregate: number of distinct values, NULL counting as one value. For
+    groups of few distinct values; shares its set with ``distinct_text``."""
     v = _col(value)
-    return F.count_distinct(v) + F.when(
+    return F.size(F.collect_set(v)) + F.when(
         F.count(F.lit(1)) > F.count(v), F.lit(1)
     ).otherwise(F.lit(0))
 

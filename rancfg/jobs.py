@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rancfg.plans import audits, codes, entry, inventory, network, reports, umts
 from rancfg.session import checkpoint_dir
+from rancfg.sources import snapshots
 from rancfg.sources.schemas import REGISTRY
 from rancfg.sources.tables import read_tables
 
@@ -37,9 +38,22 @@ def prepared_tables(spark: SparkSession, root: str):
     return read_tables(spark, root).with_keyed_objects()
 
 
-def lte_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """The 18-column LTE cell inventory of the active configuration."""
-    return inventory.lte_inventory(prepared_tables(spark, root))
+def _saved(cells: DataFrame, tech: str, store: str | None, run_date: dt.date | None) -> DataFrame:
+    """``cells``; with a ``store``, saved there as the snapshot of ``run_date``
+    (today by default) and read back."""
+    if store is None:
+        return cells
+    date = run_date or dt.date.today()
+    snapshots.write_snapshot(cells, store, tech, date)
+    return snapshots.select_snapshot(snapshots.read_snapshots(cells.sparkSession, store, tech), date)
+
+
+def lte_inventory(
+    spark: SparkSession, root: str, store: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """The 18-column LTE cell inventory of the active configuration, saved as
+    the snapshot of ``run_date`` if a ``store`` is given."""
+    return _saved(inventory.lte_inventory(prepared_tables(spark, root)), "LTE", store, run_date)
 
 
 def lte_inventory_for_plan(
@@ -74,21 +88,20 @@ def node_rf_sharing(spark: SparkSession, root: str) -> DataFrame:
     return inventory.node_rf_sharing(read_tables(spark, root))
 
 
-def umts_cells(spark: SparkSession, root: str) -> DataFrame:
-    """The 10-column 3G cell table."""
-    return umts.umts_cells(read_tables(spark, root))
+def umts_cells(
+    spark: SparkSession, root: str, store: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """The 10-column 3G cell table, saved as the snapshot of ``run_date`` if a
+    ``store`` is given."""
+    return _saved(umts.umts_cells(read_tables(spark, root)), "3G", store, run_date)
 
 
 def umts_site_lookup(
     spark: SparkSession, root: str, sites: list[str] | DataFrame | None = None
 ) -> DataFrame:
-    """3G cells of the given sites, ``Site`` last. Without a site list, the
-    sites of the dump's own 3G cells are used, which lists every 3G cell
-    with a site."""
-    cells = umts.umts_cells(read_tables(spark, root))
-    if sites is None:
-        sites = cells.select("Site").where("Site IS NOT NULL").distinct()
-    return umts.umts_site(cells, sites)
+    """3G cells of the given sites, ``Site`` last; without a site list, every
+    3G cell with a site."""
+    return umts.umts_site(umts.umts_cells(read_tables(spark, root)), sites)
 
 
 def _cell_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -370,7 +383,8 @@ def site_reports_export(
     the session's shared folder) and return ``(report, rows)`` read back
     from the written files."""
     out = out_root or _work_dir(spark, f"exports/site_reports-{uuid.uuid4().hex[:12]}")
-    lte, cells3g = _cell_tables(spark, root)
+    # All three reports read the same tables, so these are computed once.
+    lte, cells3g = (t.checkpoint() for t in _cell_tables(spark, root))
     written = reports.export_site_reports(lte, cells3g, out, sites)
     counts = [
         spark.read.option("sep", "\t").option("header", True).csv(path)

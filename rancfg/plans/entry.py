@@ -26,8 +26,11 @@ def cell_tables(
     date: dt.date | str | None = None,
     save_date: dt.date | str | None = None,
     after: dt.date | str = snap.LATEST_FLOOR,
+    legacy: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The LTE inventory and 3G cell table for the chosen source."""
+    """The LTE inventory and 3G cell table for the chosen source. Snapshots
+    come from the ``store``, or from the older flat files in the folder
+    ``legacy``; of several files of one date the smallest name is read."""
     if mode == "live":
         if tables is None:
             raise ValueError("a live pull needs the source tables")
@@ -38,17 +41,22 @@ def cell_tables(
             snap.write_snapshot(lte, store, "LTE", save_date)
             snap.write_snapshot(u3g, store, "3G", save_date)
         return lte, u3g
+    if mode not in ("latest", "dated"):
+        raise ValueError(f"unknown mode {mode!r}")
+    if mode == "dated" and date is None:
+        raise ValueError("a dated read needs a date")
+    if legacy is not None:
+        files = snap.snapshot_catalog(spark, legacy)
+        chosen = snap.pick_latest(files, after) if mode == "latest" else snap.pick_date(files, date)
+        lte, u3g = (snap.load_picked(spark, legacy, chosen, t) for t in ("LTE", "3G"))
+        return lte.drop("file_name", snap.DATE_COL), u3g.drop("file_name", snap.DATE_COL)
     if store is None:
         raise ValueError("reading snapshots needs a snapshot store")
     saved = {tech: snap.read_snapshots(spark, store, tech) for tech in ("LTE", "3G")}
     if mode == "latest":
         picked = {t: snap.latest_snapshot(df, after).drop(snap.DATE_COL) for t, df in saved.items()}
-    elif mode == "dated":
-        if date is None:
-            raise ValueError("a dated read needs a date")
-        picked = {t: snap.select_snapshot(df, date) for t, df in saved.items()}
     else:
-        raise ValueError(f"unknown mode {mode!r}")
+        picked = {t: snap.select_snapshot(df, date) for t, df in saved.items()}
     return picked["LTE"], picked["3G"]
 
 

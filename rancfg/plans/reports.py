@@ -43,6 +43,14 @@ def site_ips(lte: DataFrame, umts: DataFrame, sites: Sites = None) -> DataFrame:
     return lte_part.unionByName(umts_part)
 
 
+def layer_settings(rows: DataFrame) -> DataFrame:
+    """Row count and settings of each (Site, Layer) pair, a NULL layer included."""
+    return rows.groupBy("Site", "Layer").agg(
+        F.count(F.lit(1)).alias("ID"),
+        *[distinct_text(c).alias(c) for c in HARDWARE_COLUMNS],
+    )
+
+
 def hardware_check(lte: DataFrame, sites: Sites = None) -> DataFrame:
     """Per (site, layer): the row count and each hardware setting's distinct
     values as sorted text.
@@ -52,23 +60,7 @@ def hardware_check(lte: DataFrame, sites: Sites = None) -> DataFrame:
     mismatch within the layer; a NULL shows as ``nan``. One aggregation,
     whose per-group sets are bounded by the few distinct settings of a layer.
     """
-    rows = for_sites(lte, sites).where(F.col("Layer").isNotNull())
-    return rows.groupBy("Site", "Layer").agg(
-        F.count(F.lit(1)).alias("ID"),
-        *[distinct_text(c).alias(c) for c in HARDWARE_COLUMNS],
-    )
-
-
-def layer_grid(sites_df: DataFrame) -> DataFrame:
-    """``(Site, Layer, layer_rank)``: all layers for each given site, made by
-    exploding the fixed label list on every site row (no join)."""
-    grid = F.array(
-        *[
-            F.struct(F.lit(label).alias("Layer"), F.lit(i + 1).alias("layer_rank"))
-            for i, label in enumerate(LAYER_LABELS)
-        ]
-    )
-    return sites_df.select("Site", F.inline(grid))
+    return layer_settings(for_sites(lte, sites).where(F.col("Layer").isNotNull()))
 
 
 def hardware_check_dense(lte: DataFrame, sites: Sites = None) -> DataFrame:
@@ -76,18 +68,23 @@ def hardware_check_dense(lte: DataFrame, sites: Sites = None) -> DataFrame:
 
     Each non-NULL site of the inventory gets one row per layer label; layers
     without cells have ``ID = 0`` and NULL settings. ``layer_rank`` is the
-    label's position in the layer order.
+    label's position in the layer order. The inventory is aggregated once; a
+    site then gathers at most one row per layer, and one for cells without.
     """
-    rows = for_sites(lte, sites)
-    check = hardware_check(rows)
-    grid = layer_grid(rows.select("Site").distinct())
-    out = grid.join(check, ["Site", "Layer"], "left")
+    found = layer_settings(for_sites(lte, sites))
+    by_site = found.groupBy("Site").agg(
+        F.collect_list(F.struct("Layer", "ID", *HARDWARE_COLUMNS)).alias("found")
+    )
+    labels = F.array(*[F.lit(label) for label in LAYER_LABELS])
+    grid = by_site.select("Site", "found", F.posexplode(labels).alias("rank", "Layer"))
+    check = F.get(F.filter("found", lambda x: x["Layer"] == F.col("Layer")), F.lit(0))
+    out = grid.select("Site", "Layer", (F.col("rank") + 1).alias("layer_rank"), check.alias("check"))
     return out.select(
         "Site",
         "Layer",
         "layer_rank",
-        F.coalesce(F.col("ID"), F.lit(0).cast("bigint")).alias("ID"),
-        *HARDWARE_COLUMNS,
+        F.coalesce(F.col("check.ID"), F.lit(0).cast("bigint")).alias("ID"),
+        *[F.col(f"check.{c}") for c in HARDWARE_COLUMNS],
     )
 
 

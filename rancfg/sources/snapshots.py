@@ -2,9 +2,8 @@
 
 The snapshot store keeps one dataset per technology, ``<store>/<tech>``
 (``tech`` is ``LTE`` or ``3G``), partitioned by ``snapshot_date``. A save
-replaces only its own date: Spark's dynamic partition overwrite stages the
-new files and swaps in that date's folder at commit, so a stopped save
-leaves the old snapshot (or, during the swap, none) and never a mix.
+replaces only its own date's folder, whose new files appear at commit, so a
+stopped save leaves that date without rows, never with a mix; run it again.
 Readers select a date by partition filter, which prunes the scan to it.
 
 Legacy snapshots are flat files named ``<y-m-d>_<TAG>.csv`` (``TAG`` is
@@ -18,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,17 +212,12 @@ def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
     folder whose name holds a technology tag (case-sensitive); the date comes
     from a leading year-month-day and is NULL when there is none.
 
-    The listing is a file scan that reads no content; hidden entries
-    (``_``/``.``) and empty files are not listed.
+    Only names are read. Empty files are listed too; hidden entries
+    (``_``/``.``) are not, as Spark never reads them.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(_entry_name(F.col("path"), folder).alias("file_name"))
-        .distinct()
-    )
-    return _tag_rows(files)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    paths = spark.createDataFrame([(unquote(p),) for p in found.inputFiles()], "path string")
+    return _tag_rows(paths.select(_entry_name(F.col("path"), folder).alias("file_name")).distinct())
 
 
 def legacy_read_schema(tech: str) -> T.StructType:
@@ -259,16 +254,18 @@ def read_legacy_files(
     folder: str,
     tech: str,
     multiline: bool = False,
+    entry: str | None = None,
 ) -> DataFrame:
-    """Raw text rows of the ``tech`` entries of a legacy folder, with
-    ``_path`` (the file's path).
+    """Raw text rows of the ``tech`` entries of a legacy folder, or of the one
+    named ``entry``, with ``_path`` (the file's path).
 
     Only entries whose name holds the technology tag are listed and read (a
     path pattern), so the other technology's files and unrelated files are
     never parsed. ``multiline`` allows quoted line breaks inside fields; it
     makes each file one unsplittable read, so it is off by default.
     """
-    pattern = f"{folder.rstrip('/')}/*{TECH_TAGS[tech]}*"
+    name = f"*{TECH_TAGS[tech]}*" if entry is None else re.sub(r"([\\\[\]{}*?])", r"\\\1", entry)
+    pattern = f"{folder.rstrip('/')}/{name}"
     reader = (
         spark.read.schema(legacy_read_schema(tech))
         .option("header", "true")
@@ -344,15 +341,15 @@ def load_picked(
     """Typed rows of the picked entry of ``tech`` (from ``pick_latest`` or
     ``pick_date``), with ``file_name`` and ``snapshot_date``.
 
-    The pick is one row per technology, so it is broadcast into a semi join
-    on the file name; every file is scanned only for its name.
+    The pick is one row per technology, and only the entry it names is read;
+    without a pick there are no rows.
     """
-    raw = read_legacy_files(spark, folder, tech, multiline).withColumn(
-        "file_name", _entry_name(F.col("_path"), folder)
-    )
-    choice = picked.where(F.col("tech") == tech).select("file_name", DATE_COL)
-    rows = raw.join(F.broadcast(choice), "file_name")
-    return rows.select("file_name", DATE_COL, *_typed_cols(tech))
+    choice = picked.where(F.col("tech") == tech).first()
+    if choice is None:
+        return spark.createDataFrame([], T.StructType([T.StructField("file_name", T.StringType())] + [T.StructField(DATE_COL, T.DateType())] + CELL_TABLES[tech].fields))
+    rows = read_legacy_files(spark, folder, tech, multiline, choice["file_name"])
+    named = (F.lit(choice["file_name"]).alias("file_name"), F.lit(choice[DATE_COL]).alias(DATE_COL))
+    return rows.select(*named, *_typed_cols(tech))
 
 
 def snapshot_latest(

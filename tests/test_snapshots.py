@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
 
@@ -165,3 +166,29 @@ def test_date_selection_prunes_partitions(spark, cells):
     df = snap.select_snapshot(snap.read_snapshots(spark, store, "LTE"), D1)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan and "2026-03-05" in plan
+
+
+def test_reports_read_the_smallest_legacy_name_of_a_date(spark):
+    from rancfg.plans.entry import cell_tables
+
+    folder = _legacy_folder(["2018-2-9_LTE_CFG_QUERRY [b].csv"])
+    with open(f"{folder}/2018-2-9_LTE_CFG_QUERRY z.csv", "w") as fh:
+        fh.write(LEGACY.replace("0101-1", "other"))
+    open(f"{folder}/2018-02-10_3G_CFG_QUERRY.csv", "w").close()
+    names = {r["file_name"] for r in snap.snapshot_catalog(spark, folder).collect()}
+    assert "2018-02-10_3G_CFG_QUERRY.csv" in names and len(names) == 3
+    lte, umts = cell_tables(spark, "dated", date="2018-02-09", legacy=folder)
+    assert {r["CELLID"] for r in lte.collect()} == {"0101-1", "0101-2"}
+    assert umts.count() == 0
+    latest = {r["tech"]: (r["file_name"], r["rows"]) for r in snap.snapshot_latest(spark, folder).collect()}
+    assert latest == {"LTE": ("2018-2-9_LTE_CFG_QUERRY [b].csv", 2), "3G": ("2018-02-10_3G_CFG_QUERRY.csv", 0)}
+
+
+def test_jobs_save_their_table_when_asked(spark, sf0001, tmp_path):
+    from rancfg import jobs
+
+    store = str(tmp_path / "store")
+    for job, date in ((jobs.umts_cells, D1), (jobs.lte_inventory, D2)):
+        saved = Counter(map(tuple, job(spark, sf0001, store, date).collect()))
+        assert saved and saved == Counter(map(tuple, job(spark, sf0001).collect()))
+    assert snap.select_snapshot(snap.read_snapshots(spark, store, "LTE"), D1).count() == 0
