@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rancfg.llm.near import candidate_edges, components, keyed, sketch, small, verify
-from rancfg.llm.shingles import buffer_of, least_hashes, mix, word_hashes, word_shingles
+from rancfg.llm.shingles import buffer_of, distinct_sets, least_hashes, mix, word_hashes, word_shingles
 from rancfg.llm.storage import stored
 
 PERCENT = 80
@@ -26,8 +26,7 @@ PERCENT = 80
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     """The sorted distinct five-word shingles of each text of a column."""
-    values, rows = word_shingles(*word_hashes(*buffer_of(column)))
-    return [np.unique(values[a:b]) for a, b in zip(rows[:-1], rows[1:])]
+    return distinct_sets(*word_shingles(*word_hashes(*buffer_of(column))))
 
 
 def set_ids(sets: list[np.ndarray]) -> np.ndarray:

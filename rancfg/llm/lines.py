@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rancfg.llm.passages import bands_needed, duplicate_passages
-from rancfg.llm.shingles import char_shingles
+from rancfg.llm.shingles import char_shingles, distinct_sets
 
 PERCENT, ROWS = 80, 4
 BANDS = bands_needed(ROWS, PERCENT, 0.995)
@@ -16,8 +16,7 @@ BANDS = bands_needed(ROWS, PERCENT, 0.995)
 
 def line_sets(column: pa.Array) -> list[np.ndarray]:
     """The sorted distinct five-character shingles of each line."""
-    values, rows = char_shingles(column)
-    return [np.unique(values[a:b]) for a, b in zip(rows[:-1], rows[1:])]
+    return distinct_sets(*char_shingles(column))
 
 
 def line_signature(column: pa.Array) -> np.ndarray:

@@ -108,7 +108,7 @@ def candidate_edges(rows: DataFrame) -> DataFrame:
         if not parts:
             return
         key = np.concatenate([x[0] for x in parts])
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
         again = np.append(False, key[1:] == key[:-1])
         shared = again | np.append(again[1:], False)
@@ -117,10 +117,15 @@ def candidate_edges(rows: DataFrame) -> DataFrame:
             return
         unit, a, b = (np.concatenate([x[i] for x in parts])[order] for i in (1, 2, 3))
         i, j = _ties(key, a.view(np.uint64), b.view(np.uint64))
-        pairs = np.stack([np.minimum(unit[i], unit[j]), np.maximum(unit[i], unit[j])], axis=1)
-        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-        for at in range(0, len(pairs), 100_000):
-            yield _batch(a=pairs[at : at + 100_000, 0].copy(), b=pairs[at : at + 100_000, 1].copy())
+        i, j = i[unit[i] != unit[j]], j[unit[i] != unit[j]]
+        low, high = np.minimum(unit[i], unit[j]), np.maximum(unit[i], unit[j])
+        # Equal pairs come together by their hash.
+        order = np.argsort(mix(low.view(np.uint64)) + high.view(np.uint64))
+        low, high = low[order], high[order]
+        fresh = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: len(low)]
+        low, high = low[fresh], high[fresh]
+        for at in range(0, len(low), 100_000):
+            yield _batch(a=low[at : at + 100_000], b=high[at : at + 100_000])
 
     return rows.repartition("key").mapInArrow(run, "a long, b long").distinct()
 
@@ -175,8 +180,11 @@ def linked(sets: list[np.ndarray], copies: np.ndarray, percent: int, side: np.nd
     n = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
     label, links = np.arange(n), np.zeros(n, np.int64)
+    if n < 2:
+        return label, links
     if n == 2:
-        shared = np.isin(sets[0], sets[1], assume_unique=True).sum()
+        both = np.sort(np.concatenate(sets))
+        shared = np.count_nonzero(both[1:] == both[:-1])
         if (side is None or side[0] != side[1]) and shared and 100 * shared >= percent * (sizes.sum() - shared):
             return np.zeros(2, np.int64), copies[::-1].copy()
         return label, links
@@ -215,26 +223,37 @@ def verify(members: DataFrame, sets: Callable[[pa.Array], list[np.ndarray]], per
     blocks = dealt.withColumn("mine", mine).withColumn("other", F.explode(F.expr("sequence(0, buckets - 1)")))
     blocks = blocks.select("root", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "unit", "copies", "text")
 
-    def compare(rows: list[pa.Table]) -> pa.RecordBatch:
-        table = pa.concat_tables(rows)
-        unit, copies = table["unit"].to_numpy(), table["copies"].to_numpy()
-        side = table["mine"].to_numpy() if table["i"][0] != table["j"][0] else None
-        label, links = linked(sets(table["text"].combine_chunks()), copies, percent, side)
-        return _batch(unit=unit, other=unit[label], links=links)
+    def ids(table: pa.Table) -> np.ndarray:
+        return np.stack([table[c].to_numpy() for c in ("root", "i", "j")], axis=1)
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        block, (unit, copies, mine) = ids(table), (table[c].to_numpy() for c in ("unit", "copies", "mine"))
+        text = table["text"].combine_chunks()
+        # Arrays of a few hundred short texts stay in the processor's cache.
+        own = [s for at in range(0, len(text), 256) for s in sets(text.slice(at, 256))]
+        other, links = unit.copy(), np.zeros(len(unit), np.int64)
+        cuts = [0, *(np.flatnonzero((block[1:] != block[:-1]).any(axis=1)) + 1), len(unit)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            side = mine[a:b] if block[a, 1] != block[a, 2] else None
+            label, links[a:b] = linked(own[a:b], copies[a:b], percent, side)
+            other[a:b] = unit[a:b][label]
+        return _batch(unit=unit, other=other, links=links)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, last = [], None
+        held: list[pa.Table] = []  # rows of the last block, which may go on
         for batch in batches:
+            if not batch.num_rows:
+                continue
             table = pa.Table.from_batches([batch])
-            ids = np.stack([table[c].to_numpy() for c in ("root", "i", "j")], axis=1)
-            cuts = [0, *(np.flatnonzero((ids[1:] != ids[:-1]).any(axis=1)) + 1), len(ids)] if len(ids) else []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if held and tuple(ids[a]) != last:
-                    yield compare(held)
-                    held = []
-                held.append(table.slice(a, b - a))
-                last = tuple(ids[a])
+            block = ids(table)
+            begin = int(np.append(np.flatnonzero((block != block[-1]).any(axis=1)), -1).max()) + 1
+            if begin == 0 and held and (ids(held[0].slice(0, 1)) == block[-1]).all():
+                held.append(table)
+                continue
+            if held or begin:
+                yield compare(pa.concat_tables([*held, table.slice(0, begin)]))
+            held = [table.slice(begin)]
         if held:
-            yield compare(held)
+            yield compare(pa.concat_tables(held))
 
     return blocks.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "unit").mapInArrow(run, "unit long, other long, links long")

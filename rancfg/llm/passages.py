@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +54,10 @@ def duplicate_passages(
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         unit, first = np.unique(batch.column("unit").to_numpy(), return_index=True)
-        chosen = batch.column("line").take(pa.array(first))
-        # Arrays of a few hundred lines stay in the processor's cache.
+        lines = batch.column("line")
+        # ASCII lines, which hash faster, come first. Arrays of a few hundred lines stay in the processor's cache.
+        order = np.argsort(~pc.string_is_ascii(lines).to_numpy(zero_copy_only=False)[first], kind="stable")
+        unit, chosen = unit[order], lines.take(pa.array(first[order]))
         least = np.concatenate([signature(chosen.slice(at, 256)) for at in range(0, max(1, len(chosen)), 256)])
         found = band_keys(least[:, : rows * bands], rows)
         return found.ravel(), *(np.repeat(x, bands) for x in (unit.view(np.uint64), *sketch(least)))

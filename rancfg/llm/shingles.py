@@ -15,6 +15,9 @@ _RNG = np.random.default_rng(20240229)
 _BYTES = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]
+#: Each byte value, A-Z as a-z.
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _PLACES = _RNG.integers(0, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _CHUNK = 0x9E3779B97F4A7C15 | 1, 1 << 22
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -98,19 +101,52 @@ def word_shingles(words: np.ndarray, rows: np.ndarray, n: int = 5) -> tuple[np.n
     return mix(total[keep]), np.concatenate([[0], np.cumsum(keep)])[rows]
 
 
-def char_shingles(column: pa.Array, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of ``n`` characters of each row, and row offsets.
-    A row with fewer characters, but not none, is one shingle."""
+def char_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of five characters of each row, and row offsets.
+    A row with fewer characters, but not none, is one shingle.
+
+    A run of ASCII characters is hashed from its bytes, put together in one
+    number. Other characters stand for a random number each.
+    """
     data, offsets = buffer_of(column)
-    if not (data & 0x80).any():
-        return word_shingles(_FOLDED[data], offsets, n)
-    starts = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each code point
-    ends = np.append(starts[1:], len(data))
-    codes, there = _FOLDED[data[starts]], np.arange(len(starts))
-    for k in range(1, 4):
-        there = there[(ends - starts)[there] > k]
-        codes[there] = codes[there] * np.uint64(257) + _BYTES[data[starts[there] + k]]
-    return word_shingles(codes, np.searchsorted(starts, offsets), n)
+    codes = _LOWER[data]
+    if (data & 0x80).any():
+        starts = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each code point
+        ends = np.append(starts[1:], len(data))
+        codes, there = codes[starts].astype(np.uint64), np.flatnonzero(data[starts] & 0x80)
+        codes[there] = _BYTES[data[starts[there]]]
+        for k in range(1, 4):
+            there = there[(ends - starts)[there] > k]
+            codes[there] = codes[there] * np.uint64(257) + _BYTES[data[starts[there] + k]]
+        offsets = np.searchsorted(starts, offsets)
+    wide = codes.dtype == np.uint64
+    padded = np.concatenate([codes, np.zeros(4, codes.dtype)])
+    two = padded[:-1].astype(np.uint64 if wide else np.uint16)
+    two += padded[1:].astype(two.dtype) << two.dtype.type(8)
+    four = two[:-2].astype(np.uint64 if wide else np.uint32)
+    four += two[2:].astype(four.dtype) << four.dtype.type(16)
+    runs = padded[4:].astype(np.uint64) << np.uint64(32)
+    runs += four[: len(runs)]
+    # The last four places of a row reach into the next one.
+    counts, keep = np.diff(offsets), np.ones(len(runs), bool)
+    for k in range(1, 5):
+        keep[(offsets[1:] - k)[counts >= k]] = False
+    few = (counts > 0) & (counts < 5)
+    for at, size in zip(offsets[:-1][few], counts[few]):
+        keep[at] = True
+        runs[at] = np.sum(codes[at : at + size].astype(np.uint64) << (np.arange(size, dtype=np.uint64) * np.uint64(8)), dtype=np.uint64)
+    return mix(runs[keep]), np.concatenate([[0], np.cumsum(keep)])[offsets]
+
+
+def distinct_sets(values: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """The sorted distinct shingles of each row."""
+    out = []
+    for a, b in zip(rows[:-1], rows[1:]):
+        s = np.sort(values[a:b])
+        fresh = np.ones(len(s), bool)
+        np.not_equal(s[1:], s[:-1], out=fresh[1:])
+        out.append(s[fresh])
+    return out
 
 
 def least_hashes(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
