@@ -138,6 +138,13 @@ def sorted_set(value: Column | str) -> Column:
     return F.array_sort(F.collect_set(_col(value)))
 
 
+def sorted_set_with_null(value: Column | str) -> Column:
+    """Aggregate: like ``sorted_set``, with a NULL at the end if there was one."""
+    v = _col(value)
+    last = F.when(F.count(F.lit(1)) > F.count(v), F.array(F.lit(None))).otherwise(F.array())
+    return F.concat(sorted_set(v), last)
+
+
 def snapshot_date(name: Column | str) -> Column:
     """Date from a leading ``year-month-day`` in a file name.
 

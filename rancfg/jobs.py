@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rancfg.plans import audits, codes, entry, inventory, network, reports, umts
+from rancfg.plans import archive, audits, codes, entry, inventory, network, reports, rollout, umts
 from rancfg.session import checkpoint_dir
 from rancfg.sources import snapshots
 from rancfg.sources.schemas import REGISTRY
@@ -420,3 +420,41 @@ def site_report_entry(
         mode = "dated"
     lte, cells3g = entry.cell_tables(spark, mode, store=store, date=run_date)
     return entry.site_reports(lte, cells3g, sites)[report]
+
+
+# Archived dumps and planned changes ------------------------------------------
+
+# The plan id of new nodes used when none is given.
+DEFAULT_ROLLOUT = 5
+
+
+def archived_site_reports(spark: SparkSession, root: str, date: dt.date | str | None = None) -> DataFrame:
+    """The three site reports from archived dump lines: the newest dumps, or
+    those of ``date``."""
+    lte, cells3g = (spark.read.parquet(f"{root}/{tech}_dump_archive.parquet") for tech in ("lte", "umts"))
+    return archive.archived_site_reports(lte, cells3g, date)
+
+
+def cell_setting_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each archived LTE cell kept a setting's value."""
+    return archive.cell_setting_history(spark.read.parquet(f"{root}/lte_dump_archive.parquet"))
+
+
+def site_code_repair(spark: SparkSession, root: str) -> DataFrame:
+    """A proposed site for every cell whose name has no clean site code."""
+    return audits.site_code_repair(read_tables(spark, root))
+
+
+def plan_activation_impact(spark: SparkSession, root: str, plan: int = DEFAULT_PLAN) -> DataFrame:
+    """The inventory values of each cell that activating a plan would change."""
+    return rollout.activation_impact(prepared_tables(spark, root), plan)
+
+
+def rollout_inventory(spark: SparkSession, root: str, plan: int = DEFAULT_ROLLOUT) -> DataFrame:
+    """The LTE inventory of planned new nodes."""
+    return rollout.rollout_inventory(spark.read.parquet(f"{root}/rollout_objects.parquet"), plan)
+
+
+def rollout_conflict_check(spark: SparkSession, root: str, plan: int = DEFAULT_ROLLOUT) -> DataFrame:
+    """Addresses and cell identities of planned new nodes that are in use."""
+    return rollout.rollout_conflicts(spark.read.parquet(f"{root}/rollout_objects.parquet"), read_tables(spark, root), plan)

@@ -70,12 +70,13 @@ def _row_json(name: str) -> Column:
 def orphan_rows(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
     """Configured parameter rows whose object has no registry row:
     ``(table_name, obj_gid, conf_id, row_json)``, for the quarantine."""
-    keys = tagged_keys(tables, conf_id=conf_id, extra={"row_json": _row_json})
-    return (
-        _registered(keys, tables[REGISTRY])
-        .where(~F.col("registered"))
-        .drop("registered")
-    )
+    known = tables[REGISTRY].select(F.col("co_gid").alias("obj_gid"))
+    parts = []
+    for name in PARAMETER_TABLES:
+        # Rows become text only once the few orphans are found.
+        rows = active(tables[name], conf_id).join(known, "obj_gid", "left_anti")
+        parts.append(rows.select(F.lit(name).alias("table_name"), "obj_gid", "conf_id", _row_json(name).alias("row_json")))
+    return _stack(parts)
 
 
 def orphan_parameter_rows(
@@ -127,7 +128,7 @@ def unresolvable_dn_rows(
     """Configured rows with a registry row whose DN lacks an id token the
     builder needs: ``(table_name, obj_gid, co_dn, missing)``, one per row,
     repeats kept. ``missing`` lists the absent tokens in the builder's order.
-    With ``quarantine`` the rows are also written there."""
+    With a ``quarantine`` folder they are written there and read back."""
     keys = tagged_keys(tables, REQUIRED_TOKENS, conf_id=conf_id)
     reg = tables[REGISTRY].select("co_gid", "co_dn")
     rows = keys.join(reg, keys["obj_gid"] == reg["co_gid"])
@@ -143,6 +144,7 @@ def unresolvable_dn_rows(
     )
     if quarantine:
         out.write.parquet(quarantine)
+        return out.sparkSession.read.schema(out.schema).parquet(quarantine)
     return out
 
 
@@ -262,12 +264,10 @@ def name_issue(name: Column | str) -> Column:
     )
 
 
-def cell_name_site_anomalies(
-    tables: Tables, conf_id: int = ACTIVE, quarantine: str | None = None
-) -> DataFrame:
-    """LTE cell names (configured LNCEL rows) and 3G cell names (registry
-    names of configured WCEL rows) with an issue: ``(tech, obj_gid, name,
-    issue)``, one row per distinct triple."""
+def cell_names(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
+    """``(tech, obj_gid, name, issue)``: the distinct names of LTE cells
+    (configured LNCEL rows) and 3G cells (registry names of configured WCEL
+    rows); ``issue`` is NULL where a clean site code can be cut."""
     lte = active(tables["c_lte_lncel"], conf_id).select(
         F.lit("LTE").alias("tech"), "obj_gid", F.col("lncel_cell_name").alias("name")
     )
@@ -276,17 +276,36 @@ def cell_name_site_anomalies(
     umts = wcel.join(reg, wcel["obj_gid"] == reg["co_gid"]).select(
         F.lit("3G").alias("tech"), "obj_gid", F.col("co_name").alias("name")
     )
-    out = (
-        lte.unionByName(umts)
-        .distinct()
-        .withColumn("issue", name_issue("name"))
-        .where(F.col("issue").isNotNull())
-    )
+    return lte.unionByName(umts).distinct().withColumn("issue", name_issue("name"))
+
+
+def cell_name_site_anomalies(
+    tables: Tables, conf_id: int = ACTIVE, quarantine: str | None = None
+) -> DataFrame:
+    """The ``cell_names`` with an issue, one row per distinct name of a cell.
+    With a ``quarantine`` folder they are written there and read back."""
+    out = cell_names(tables, conf_id).where(F.col("issue").isNotNull())
     if quarantine:
         out.write.parquet(quarantine)
+        return out.sparkSession.read.schema(out.schema).parquet(quarantine)
     return out
 
 
+def site_code_repair(tables: Tables, conf_id: int = ACTIVE) -> DataFrame:
+    """``(tech, obj_gid, name, site, witnesses)``: a site for every cell name
+    with an issue. It is the code that all clean names on the cell's node
+    share, if they do; ``witnesses`` counts the cells with such names."""
+    parents = tables[REGISTRY].select(F.col("co_gid").alias("obj_gid"), F.col("co_parent_gid").alias("node")).distinct()
+    names = cell_names(tables, conf_id).join(parents, "obj_gid", "left")
+    clean = names.where("issue is null and node is not null").withColumn("code", site_of("name"))
+    nodes = clean.groupBy("tech", "node").agg(
+        F.when(F.min("code") == F.max("code"), F.min("code")).alias("site"),
+        F.count_distinct("obj_gid").alias("witnesses"),
+    )
+    found = names.where("issue is not null").join(nodes, ["tech", "node"], "left")
+    return found.select("tech", "obj_gid", "name", "site", F.coalesce("witnesses", F.lit(0)).alias("witnesses"))
+
+
 def plan_vs_actual_changes(tables: Tables, plan: int, base: int = ACTIVE) -> DataFrame:
     """Values a plan would change: ``(table_name, obj_gid, column_name,
     active_value, plan_value)`` per object present in both configurations and

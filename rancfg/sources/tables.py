@@ -65,7 +65,8 @@ class Tables(Mapping[str, DataFrame]):
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A copy in which some tables are replaced by given DataFrames."""
         merged = {**self._frames, **{k.lower(): v for k, v in frames.items()}}
-        return Tables(self.spark, self.root, self.fmt, self.suffix, merged)
+        keyed = None if REGISTRY in merged.keys() - self._frames.keys() else self._keyed
+        return Tables(self.spark, self.root, self.fmt, self.suffix, merged, keyed)
 
     def keyed_objects(self) -> DataFrame:
         """The registry with its DN ids (see ``object_keys``)."""
