@@ -116,6 +116,9 @@ def candidate_edges(rows: DataFrame) -> DataFrame:
         if not len(key):
             return
         unit, a, b = (np.concatenate([x[i] for x in parts])[order] for i in (1, 2, 3))
+        # The least unit comes first in each key, so the keys of a group tie its rows to the same one.
+        order = np.lexsort((unit, key))
+        key, unit, a, b = (x[order] for x in (key, unit, a, b))
         i, j = _ties(key, a.view(np.uint64), b.view(np.uint64))
         i, j = i[unit[i] != unit[j]], j[unit[i] != unit[j]]
         low, high = np.minimum(unit[i], unit[j]), np.maximum(unit[i], unit[j])
