@@ -86,7 +86,7 @@ def word_shingles(words: np.ndarray, rows: np.ndarray, n: int = 5) -> tuple[np.n
     with fewer words, but not none, has its whole sequence as one shingle."""
     total = np.zeros(len(words), np.uint64)
     counts = np.diff(rows)
-    for k in range(n):
+    for k in range(min(n, len(words))):
         total[: len(words) - k] += words[k:] * _PLACES[k]
     # The last n - 1 places of a row reach into the next one.
     keep = np.ones(len(words), bool)
