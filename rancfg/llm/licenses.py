@@ -1,8 +1,9 @@
 """Find license notices in texts.
 
 Exact names of licenses are counted where their words stand. Notices are found
-by an exact set-similarity join: every line is a set of terms, and a line
-matches a template if it holds the given share of the template's terms.
+by an exact set-similarity join: every line, with the next words after it, is
+a set of terms, and matches a template if it holds the given share of the
+template's terms. So a notice is found however its lines are wrapped.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rancfg.llm.storage import stored
-from rancfg.llm.words import NOT_TERM, lower_ascii, terms
+from rancfg.llm.words import NOT_TERM, TERM, lower_ascii, terms
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Short notices by which texts state their license: label, words.
@@ -48,8 +49,8 @@ def match_templates(blocks: DataFrame, templates: tuple[tuple[str, str], ...] =
     """``(doc_id, label, share)`` for each pair of a row of ``blocks`` and a
     template of which it holds at least the share ``containment``.
 
-    ``blocks`` has ``doc_id`` and ``tokens``, distinct terms of a line that
-    occur in some template. Terms are ordered from rare to frequent. A match
+    ``blocks`` has ``doc_id`` and ``tokens``, distinct terms of a block of text
+    that occur in some template. Terms are ordered from rare to frequent. A match
     must share a term of the template's prefix (all but the needed number, plus
     one), and what follows that term on either side must suffice for the rest;
     only pairs that pass are compared in full. Templates are a fixed small
@@ -78,7 +79,8 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     """One row per document: ``n_words``, the places of license names
     (``n_base``, ``first_word``, ``last_word``, ``base_labels``), all
     ``labels`` with those of matching notices, and ``score``: 1 for a name,
-    else the highest share of a template found in a line, else 0.
+    else the highest share of a template found in a block, else 0. A block is a
+    line and as many terms after it as the longest template has.
 
     Labels are distinct, sorted and joined by commas. A NULL or empty text has
     none. Rows that share an id, NULL included, share the labels of notices.
@@ -86,8 +88,11 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     vocabulary = F.array(*[F.lit(t) for t in sorted({t for _, words in templates for t in words.split()})])
     least = min(math.ceil(containment * len(set(words.split())) - 1e-9) for _, words in templates)
     low = docs.select("doc_id", lower_ascii(F.col("text")).alias("low"))
-    lines = F.transform(F.split("low", "\n"), lambda x: F.array_intersect(vocabulary, F.split(x, NOT_TERM)))
-    one = low.select("doc_id", terms(F.col("low")).alias("w"), F.contains("low", F.lit("license")).alias("named"), F.filter(lines, lambda x: F.size(x) >= least).alias("blocks"))
+    longest = max(len(words.split()) for _, words in templates)
+    # The lookahead takes no text, so the blocks of neighbouring lines overlap.
+    block = rf"(?md)^(?=([^\n]*+(?:{NOT_TERM}{TERM}){{0,{longest}}}+))"
+    blocks = F.transform(F.regexp_extract_all("low", F.lit(block), F.lit(1)), lambda x: F.array_intersect(vocabulary, F.split(x, NOT_TERM)))
+    one = low.select("doc_id", terms(F.col("low")).alias("w"), F.contains("low", F.lit("license")).alias("named"), F.filter(blocks, lambda x: F.size(x) >= least).alias("blocks"))
     none = F.expr("cast(array() as array<struct<at: int, label: string>>)")
     scanned = stored(one.select("doc_id", F.size("w").cast("long").alias("n_words"), F.when(F.col("named"), _places(F.col("w"))).otherwise(none).alias("places"), "blocks"), "licenses")
     matches = match_templates(scanned.select("doc_id", F.explode("blocks").alias("tokens")), templates, containment)
