@@ -7,6 +7,8 @@ junk in a group hardly moves the estimate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,28 @@ FEATURES = {
 GROUP = ("lang", "source")
 
 
+def chi_square_quantile(share: float, degrees: int) -> float:
+    """The value that the sum of ``degrees`` squared standard normal numbers
+    stays below with the probability ``share``."""
+
+    def above(x: float) -> float:
+        total, a = (math.erfc(math.sqrt(x / 2)), 0.5) if degrees % 2 else (math.exp(-x / 2), 1.0)
+        while a < degrees / 2:
+            total += (x / 2) ** a * math.exp(-x / 2) / math.gamma(a + 1)
+            a += 1
+        return total
+
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if above(middle) > 1 - share else (low, middle)
+    return high
+
+
+#: Squared distance within which 99.9 % of normally distributed texts lie.
+CUTOFF = chi_square_quantile(0.999, len(FEATURES))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts of each whole text, with ``doc_id``, ``lang`` and ``source``.
 
@@ -119,7 +143,7 @@ def robust_distances(stats: DataFrame, core: float = 0.75, steps: int = 3, prior
     return x.join(best, "group").select(*stats.columns, _distance().alias("distance"))
 
 
-def judge_quality(docs: DataFrame, cutoff: float = 40.0, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """One row per document: its ``text_statistics``, ``base_failed`` (too
     short, or mostly repeats), ``distance`` and ``kept``.
 
