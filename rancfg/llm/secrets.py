@@ -7,6 +7,9 @@ counts of the window's characters are updated as one enters and one leaves.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +18,10 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
 #: Strings that may be keys: long runs of key characters with a digit and a letter.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Per character class: what a string of the class looks like, and the least
-#: entropy (bits a character) of some window in a random one.
-CLASSES = {"digits and lower-case hex": (r"^[0-9a-f]+$", 3.0), "any": (r".", 3.7)}
+#: Per character class: the runs of the class in a string, and the least
+#: entropy (bits a character) of some window in a random one. Hex digits of
+#: either case can't reach more than 4 bits.
+CLASSES = {"hex": (r"[0-9A-Fa-f]+", 3.0), "any": (r".+", 3.7)}
 #: Random-looking strings that are no secrets: UUIDs, long numbers, paths and
 #: dashed words, repeated placeholders.
 ALLOWED = (
@@ -72,10 +76,15 @@ def window_entropy(string: Column, width: int = 20) -> Column:
 
 
 def _random(string: Column, width: int) -> Column:
-    """Whether ``string`` has a digit, a letter and a window of its class's least entropy."""
-    least = F.when(string.rlike(CLASSES["digits and lower-case hex"][0]), CLASSES["digits and lower-case hex"][1]).otherwise(CLASSES["any"][1])
-    mixed = string.rlike("[0-9]") & string.rlike("[A-Za-z]")
-    return F.when(mixed & ~string.rlike("|".join(ALLOWED)), window_entropy(string, width) >= least).otherwise(F.lit(False))
+    """Whether ``string`` has a run of some class with a digit, a letter and a
+    window of the class's least entropy."""
+
+    def of(pattern: str, least: float) -> Column:
+        runs = F.regexp_extract_all(string, F.lit(pattern), F.lit(0))
+        mixed = lambda run: (F.length(run) >= width) & run.rlike("[0-9]") & run.rlike("[A-Za-z]")
+        return F.exists(F.filter(runs, mixed), lambda run: window_entropy(run, width) >= least)
+
+    return F.when(string.rlike("|".join(ALLOWED)), F.lit(False)).otherwise(reduce(or_, [of(*c) for c in CLASSES.values()]))
 
 
 def scan_secrets(docs: DataFrame, width: int = 20) -> DataFrame:
