@@ -38,8 +38,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that has a near copy, with the one that stays."""
-    return lines.duplicate_lines(_table(spark, folder, "documents"))
+    """Every line that has a near copy, short ones included, with the one that stays."""
+    return lines.duplicate_lines(_table(spark, folder, "documents"), least_chars=1)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

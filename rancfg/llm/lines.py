@@ -45,10 +45,11 @@ def duplicate_lines(docs: DataFrame, least_chars: int = 30) -> DataFrame:
 
     Lines are near copies if their sets of five-character shingles (A-Z as
     a-z) have a Jaccard index of at least 80 %, found with a probability of
-    99.5 % or more at that limit. Lines of fewer than ``least_chars``
-    characters, such as headings and list items, are left alone. NULL and
-    empty texts have no such lines; repeated rows are copies of each other
+    99.5 % or more at that limit. Blank lines and those of fewer than
+    ``least_chars`` characters are left alone. NULL and empty texts have no
+    other lines; repeated rows are copies of each other
     that share a place, so one of them doesn't remove the other; NULL ids sort
     last.
     """
-    return duplicate_passages(docs, F.length("line") >= least_chars, line_signature, ROWS, BANDS, line_sets, PERCENT)
+    long_enough = (F.length("line") >= least_chars) & F.col("line").rlike(r"[^\x20\x09-\x0D]")
+    return duplicate_passages(docs, long_enough, line_signature, ROWS, BANDS, line_sets, PERCENT)
