@@ -50,8 +50,10 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def take_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of the weighted mix of sources, with their ``size`` in words
     and the words ``taken``, which exceed the size where a text is repeated."""
-    mix = mix_documents(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    joined = docs.join(small(stored(mix, "mix")), docs["doc_id"] == F.col("_id"))
+    # Ids may be missing or repeated, so each row gets a key, written once.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    mix = mix_documents(rows, carried=("_row",)).where("taken > 0").select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    joined = rows.join(small(stored(mix, "mix")), "_row")
     return joined.select(*docs.columns, F.col("_size").alias("size"), F.col("_taken").alias("taken"))
 
 

@@ -78,6 +78,7 @@ def mix_documents(
     shard_words: int = 1_000_000,
     seed: int = 17,
     size: Column | None = None,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)`` for every row of ``docs``.
 
@@ -87,9 +88,10 @@ def mix_documents(
     included, and is at most ``most`` times its size. Repeated rows are
     separate documents; a NULL source is a source of its own; a NULL id is
     kept. The same input and seed give the same mix, however it is partitioned.
+    The columns ``carried`` are added to the result.
     """
     counted = F.size(plain_words(F.col("text"))).cast("long") if size is None else size
-    sizes = stored(docs.select("doc_id", "source", counted.alias("size")), "sizes")
+    sizes = stored(docs.select("doc_id", "source", counted.alias("size"), *carried), "sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     quotas = stored(apportion(source_targets(sources, weights, most), block), "quotas")
 
@@ -111,4 +113,4 @@ def mix_documents(
     rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("quota") / F.col("shard_size"))).otherwise(F.lit(0))
     rest = F.col("quota") - rounds * F.col("shard_size")
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
-    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), *carried)
