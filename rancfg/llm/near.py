@@ -25,6 +25,8 @@ from rancfg.llm.storage import stored
 SMALL_ROWS = 1_000_000
 #: Shingles compared in one block: 8 bytes each, a few times over.
 BLOCK_SHINGLES = 2_000_000
+#: Rows of one key that are compared in one place; more are dealt out.
+CROWD = 5_000
 #: Bits of 128 in which the sketches of similar texts may differ.
 FAR_BITS = 36
 
@@ -93,15 +95,56 @@ def _ties(key: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np
     return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
 
+def _crowds(rows: DataFrame) -> DataFrame:
+    """``(key, least)``: keys of more than ``CROWD`` rows, and their least unit.
+
+    Keys are first counted by remainder, about a thousand rows each, which
+    leaves few rows to count by key.
+    """
+    part = F.pmod("key", F.lit(rows.count() // 1000 + 1)).alias("part")
+    full = stored(rows.groupBy(part).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("part"), "parts")
+    counts = rows.select("key", "unit", part).join(small(full), "part").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("unit").alias("least"))
+    return stored(counts.where(F.col("n") > CROWD).select("key", "least"), "crowds")
+
+
+def _dealt(rows: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ties ``(a, b)`` of the rows of ``crowds`` that are near their key's least
+    unit, and ``(key, unit, a, b)`` rows by which the others meet all rows of
+    their key: these are dealt into blocks, and each pair of a block of far
+    rows and a block of all rows has a key of its own."""
+    crowded = stored(rows.join(small(crowds), "key").dropDuplicates(["key", "unit"]), "crowded")
+    heads = stored(crowded.where("unit = least").select("key", F.col("a").alias("a0"), F.col("b").alias("b0")), "heads")
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("a0"))) + F.bit_count(F.col("b").bitwiseXOR(F.col("b0"))) <= FAR_BITS
+    judged = crowded.join(small(heads), "key").withColumn("near", near)
+    ties = judged.where("near and unit != least").select(F.col("least").alias("a"), F.col("unit").alias("b"))
+    blocks = lambda n: F.ceil(n / CROWD).cast("int")
+    sizes = judged.groupBy("key").agg(blocks(F.count(F.lit(1))).alias("every"), blocks(F.count_if(~F.col("near"))).alias("far")).where("far > 0")
+    pairs = F.expr("""array_distinct(concat(
+        transform(sequence(0, far - 1), i -> struct(i as i, cast(pmod(xxhash64(unit), every) as int) as j)),
+        if(near, array(), transform(sequence(0, every - 1), j -> struct(cast(pmod(xxhash64(unit), far) as int) as i, j as j)))))""")
+    met = judged.join(small(stored(sizes, "sizes")), "key").select("key", "unit", "a", "b", F.explode(pairs).alias("p"))
+    return ties, met.select(F.xxhash64("key", "p.i", "p.j").alias("key"), "unit", "a", "b")
+
+
 def candidate_edges(rows: DataFrame) -> DataFrame:
     """``(a, b)``: units that share a key and may be similar, tied so that any
     two of them are connected. A task holds four numbers for each row of its
-    partition.
+    partition; the rows of a key that has very many are dealt over many tasks.
 
     Texts often share a key by a common passage only. Their sketches tell:
     at a Jaccard index of 0.8 or more, 128 bits differ in more than
     ``FAR_BITS`` with a probability below one in 10**8.
     """
+    rows = stored(rows, "keys")
+    crowds = _crowds(rows)
+    if crowds.isEmpty():
+        return _tied(rows).distinct()
+    ties, met = _dealt(rows, crowds)
+    return _tied(rows.join(small(crowds), "key", "left_anti").unionByName(met)).unionByName(ties).distinct()
+
+
+def _tied(rows: DataFrame) -> DataFrame:
+    """The ties within each key of ``rows``, found in one task a key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
@@ -130,7 +173,7 @@ def candidate_edges(rows: DataFrame) -> DataFrame:
         for at in range(0, len(low), 100_000):
             yield _batch(a=low[at : at + 100_000], b=high[at : at + 100_000])
 
-    return rows.repartition("key").mapInArrow(run, "a long, b long").distinct()
+    return rows.repartition("key").mapInArrow(run, "a long, b long")
 
 
 def components(edges: DataFrame) -> DataFrame:
