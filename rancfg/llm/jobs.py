@@ -1,11 +1,12 @@
 """Ready-to-run corpus jobs: each takes ``(spark, folder)`` and covers the
-whole ``documents`` or ``pages`` table in the folder."""
+whole ``documents``, ``pages`` or ``embeddings`` table in the folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rancfg.llm import decontaminate, html_text, jaccard, licenses, lines, mixing, paragraphs, quality, secrets, warc
+from rancfg.llm import decontaminate, exact, html_text, infill, jaccard, licenses, lines, mixing, paragraphs, quality, secrets, warc, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +61,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page written to WARC archives and read back by the index."""
     return warc.archive_round_trip(_table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four leading principal components, in
+    standard deviations. A ``deviation`` beyond 64 bits is NULL."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, with digests of
+    the new text and of the original rebuilt from it."""
+    return infill.infill_report(_table(spark, folder, "documents"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of all with the same text."""
+    return exact.exact_copies(_table(spark, folder, "documents"))
