@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rancfg.plans import archive, audits, codes, entry, inventory, network, reports, rollout, umts
+from rancfg.plans import addresses, archive, audits, changes, codes, entry, inventory, neighbours, network, reports, rollout, tuning, umts
 from rancfg.session import checkpoint_dir
 from rancfg.sources import snapshots
 from rancfg.sources.schemas import REGISTRY
@@ -458,3 +458,40 @@ def rollout_inventory(spark: SparkSession, root: str, plan: int = DEFAULT_ROLLOU
 def rollout_conflict_check(spark: SparkSession, root: str, plan: int = DEFAULT_ROLLOUT) -> DataFrame:
     """Addresses and cell identities of planned new nodes that are in use."""
     return rollout.rollout_conflicts(spark.read.parquet(f"{root}/rollout_objects.parquet"), read_tables(spark, root), plan)
+
+
+def lte_inventory_as_of(spark: SparkSession, root: str, moment: dt.datetime | None = None) -> DataFrame:
+    """The LTE inventory with the change notices up to ``moment`` applied, all
+    of them by default."""
+    notices = spark.read.parquet(f"{root}/config_changes.parquet")
+    later = changes.tables_as_of(read_tables(spark, root), notices, moment)
+    return inventory.lte_inventory(later.with_keyed_objects())
+
+
+# Network planning --------------------------------------------------------------
+
+
+def lte_neighbour_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The handover relations to remove and to add."""
+    relations = spark.read.parquet(f"{root}/lte_neighbours.parquet")
+    return neighbours.neighbour_repair(read_tables(spark, root)["c_lte_lncel"], relations)
+
+
+def physical_cell_id_plan(spark: SparkSession, root: str) -> DataFrame:
+    """New physical cell ids for the LTE cells that clash with a neighbour."""
+    relations = spark.read.parquet(f"{root}/lte_neighbours.parquet")
+    return neighbours.physical_cell_id_plan(read_tables(spark, root)["c_lte_lncel"], relations)
+
+
+def node_address_blocks(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """The shortest list of address blocks that covers the node addresses;
+    texts that are no valid address are written to the quarantine folder."""
+    tables = read_tables(spark, root)
+    found = addresses.node_addresses(tables["c_lte_ipno"], tables["c_rnc_wbts"])
+    found.where("number is null").select("obj_gid", "address").write.parquet(_quarantine(spark, "node_address_blocks", quarantine))
+    return addresses.address_blocks(found)
+
+
+def cell_tuning_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Cell settings that normally go together, and the cells that deviate."""
+    return tuning.setting_rules(spark.read.parquet(f"{root}/lte_cell_tuning.parquet"))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from rancfg.session import checkpoint_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and drop its lineage."""
+def written(df: DataFrame) -> DataFrame:
+    """``df``, computed once into the session's checkpoint folder, from which
+    it is read from then on."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -53,7 +54,7 @@ def ancestor_paths(registry: DataFrame) -> DataFrame:
         .when(F.col("_pid").isNull(), F.lit("broken"))
         .alias("status"),
     )
-    state = _cut(state)
+    state = written(state)
     unresolved = state.where(F.col("status").isNull()).count()
     while unresolved:
         look = state.select(
@@ -70,7 +71,7 @@ def ancestor_paths(registry: DataFrame) -> DataFrame:
             (F.col("dist") + F.col("_ydist")).alias("dist"),
             F.col("_ystatus").alias("status"),
         )
-        state = _cut(done.unionByName(stepped))
+        state = written(done.unionByName(stepped))
         left = state.where(F.col("status").isNull()).count()
         if left == unresolved:
             break
@@ -95,7 +96,7 @@ def descendant_pairs(registry: DataFrame, tops: DataFrame) -> DataFrame:
     round is proportional to the frontier; the number of rounds is the depth
     of the deepest subtree.
     """
-    edges = _cut(
+    edges = written(
         registry.where(F.col("co_parent_gid").isNotNull()).select(
             F.col("co_parent_gid").alias("_parent"), F.col("co_gid").alias("_child")
         )
@@ -103,7 +104,7 @@ def descendant_pairs(registry: DataFrame, tops: DataFrame) -> DataFrame:
     frontier = tops.select(F.col("co_gid").alias("top_gid"), F.col("co_gid").alias("co_gid"))
     levels = []
     while True:
-        step = _cut(
+        step = written(
             frontier.join(edges, frontier["co_gid"] == edges["_parent"])
             .select("top_gid", F.col("_child").alias("co_gid"))
             .where(F.col("top_gid") != F.col("co_gid"))

@@ -27,14 +27,15 @@ def key_col(cls: str) -> str:
 
 
 def object_keys(registry: DataFrame) -> DataFrame:
-    """The registry with the ids its DNs carry: ``co_gid, co_parent_gid,
-    co_dn, co_name`` and one ``key_<class>`` column per class in
-    ``KEY_CLASSES`` (text, NULL when absent; see ``dn_id``)."""
+    """The registry with the ids its DNs carry: ``co_gid, co_parent_gid`` and
+    one ``key_<class>`` column per class in ``KEY_CLASSES`` (text, NULL when
+    absent; see ``dn_id``). ``co_name`` stays for 3G objects only, whose cells
+    are named there; the long DNs themselves are left out, since every builder
+    joins to this table."""
     return registry.select(
         "co_gid",
         "co_parent_gid",
-        "co_dn",
-        "co_name",
+        F.when(dn_id("co_dn", "WBTS").isNotNull(), F.col("co_name")).alias("co_name"),
         *[dn_id("co_dn", c).alias(key_col(c)) for c in KEY_CLASSES],
     )
 
@@ -58,16 +59,16 @@ def active(params: DataFrame, conf_id: int = ACTIVE) -> DataFrame:
 
 
 def objects(registry: DataFrame, *extra: str) -> DataFrame:
-    """The registry columns a join needs: id, parent id, DN and ``extra``."""
-    return registry.select("co_gid", "co_parent_gid", "co_dn", *extra)
+    """The registry columns a join needs: id, parent id and ``extra``."""
+    return registry.select("co_gid", "co_parent_gid", *extra)
 
 
 def with_object(
     params: DataFrame, registry: DataFrame, *extra: str, how: str = "inner"
 ) -> DataFrame:
-    """Add DN, parent id (and ``extra`` registry columns) to parameter rows.
+    """Add the parent id and ``extra`` registry columns to parameter rows.
 
-    ``how="left"`` keeps rows whose object has no registry row (their DN is
+    ``how="left"`` keeps rows whose object has no registry row (their keys are
     NULL); the builders use ``"inner"`` because such rows carry no key.
     """
     reg = objects(registry, *extra)
@@ -103,18 +104,3 @@ def child_rows(
     joined = child_params.join(reg, child_params["obj_gid"] == reg["_child_gid"])
     return joined.drop("_child_gid", "obj_gid", "conf_id")
 
-
-def with_child(
-    parent: DataFrame,
-    parent_key: str,
-    child_params: DataFrame,
-    registry: DataFrame,
-) -> DataFrame:
-    """Left-join a parent's rows to its children's parameter rows.
-
-    A parent without a child keeps one row with NULL child values; a parent
-    with two children gets two rows.
-    """
-    kids = child_rows(child_params, registry)
-    out = parent.join(kids, parent[parent_key] == kids["child_parent_gid"], "left")
-    return out.drop("child_parent_gid")

@@ -7,7 +7,7 @@ of other columns, and each row of the small side with that key is copied once
 per split, so the join runs on ``(key, split)``. Only hot keys are split,
 each into as many parts as its size needs; all other keys keep one split and
 are not copied. The list of hot keys holds at most ``total / rows_per_split``
-entries, so it is broadcast with a known bound.
+entries; Spark broadcasts it while it is small.
 """
 
 from __future__ import annotations
@@ -45,15 +45,14 @@ def split_join(
     ``big`` row meets exactly the copies of its key's ``small`` rows made for
     its split, so the result rows are those of the plain join.
     """
-    h = F.broadcast(hot)
-    b = big.join(h, key, "left").withColumn(
+    b = big.join(hot, key, "left").withColumn(
         SPLIT,
         F.when(
             F.col(SPLITS).isNotNull(),
             F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(SPLITS)).cast("int"),
         ).otherwise(F.lit(0)),
     ).drop(SPLITS)
-    s = small.join(h, key, "left").withColumn(
+    s = small.join(hot, key, "left").withColumn(
         SPLIT,
         F.explode(
             F.when(F.col(SPLITS).isNotNull(), F.sequence(F.lit(0), F.col(SPLITS) - 1)).otherwise(

@@ -39,6 +39,13 @@ def digits(value: Column) -> Column:
     return F.when(value.rlike(r"\A[0-9]+\z"), value)
 
 
+def typed_setting(field: T.StructField) -> Column:
+    """The value set for a column of a parameter table, in the column's type;
+    NULL if it is missing or no such value."""
+    value = setting(field.name.upper())
+    return value if isinstance(field.dataType, T.StringType) else digits(value).try_cast(field.dataType)
+
+
 def rollout_tables(records: DataFrame, plan: int) -> Tables:
     """The registry and parameter tables of the objects planned in ``plan``."""
     mine = records.where(F.col("conf_id") == plan)
@@ -48,11 +55,7 @@ def rollout_tables(records: DataFrame, plan: int) -> Tables:
     )
     frames = {REGISTRY: registry}
     for cls, table in CLASS_TABLES.items():
-        cols = []
-        for f in SOURCE_SCHEMAS[table].fields:
-            if f.name not in ("obj_gid", "conf_id"):
-                value = setting(f.name.upper())
-                cols.append((value if isinstance(f.dataType, T.StringType) else digits(value).try_cast(f.dataType)).alias(f.name))
+        cols = [typed_setting(f).alias(f.name) for f in SOURCE_SCHEMAS[table].fields if f.name not in ("obj_gid", "conf_id")]
         frames[table] = mine.where(F.col("object_class") == cls).select(F.col("co_dn").alias("obj_gid"), "conf_id", *cols)
     return Tables(records.sparkSession, "", overrides=frames)
 

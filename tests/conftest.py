@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rancfg.session import JOB_CONF
-from rancfg.sources.schemas import SOURCE_SCHEMAS
 
 
 def data_root() -> str:
@@ -48,7 +47,7 @@ def sf0001() -> str:
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_SCHEMAS:
+    for name in sorted(f.removesuffix(".parquet") for f in os.listdir(folder)):
         con.execute(
             f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')"
         )
