@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rancfg.llm.near import small
 from rancfg.llm.storage import stored
 from rancfg.llm.trie import Trie
 
@@ -134,8 +135,8 @@ def exact_copies(docs: DataFrame, largest: bool = True) -> DataFrame:
     placed = stored(_combined(docs, largest), "texts")
     texts = placed.where("copies is not null")
     # A text whose length and hash no other task has met is alone; only the others move.
-    shared = texts.groupBy("length", "hash").agg(F.count(F.lit(1)).alias("_tasks")).where("_tasks > 1").drop("_tasks")
-    owners = stored(_owners(texts.join(shared, ["length", "hash"]), largest), "owners")
+    shared = stored(texts.groupBy("length", "hash").agg(F.count(F.lit(1)).alias("_tasks")).where("_tasks > 1").drop("_tasks"), "shared")
+    owners = stored(_owners(texts.join(small(shared), ["length", "hash"]), largest), "owners")
     named = texts.select("node", "sha256", "copies", F.col("doc_id").alias("own_id"), F.col("row").alias("own_row")).join(owners, "node", "left")
     merged = F.col("total").isNotNull()
     groups = named.select(
