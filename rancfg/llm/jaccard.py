@@ -10,6 +10,7 @@ element less, because that leaves longer and so rarer segments at little cost.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -22,6 +23,8 @@ from rancfg.llm.shingles import buffer_of, distinct_sets, least_hashes, mix, wor
 from rancfg.llm.storage import stored
 
 PERCENT = 80
+#: Texts that are hashed at once.
+SLICE = 256
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -94,24 +97,34 @@ def segment_keys(s: np.ndarray) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _describe(batches):
-    for batch in batches:
-        sets = shingle_sets(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_ids(sets).view(np.int64))], names=["doc_id", "n_shingles", "unit"])
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of a few texts, whose sets and keys fit into little memory."""
+    return (batch.slice(at, SLICE) for at in range(0, batch.num_rows, SLICE))
 
 
-def _keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    sets = shingle_sets(batch.column("text"))
-    units, first = np.unique(set_ids(sets), return_index=True)
-    chosen = [sets[i] for i in first]
-    found = [segment_keys(s) for s in chosen]
-    a, b = sketch(least_hashes(np.concatenate(chosen), np.cumsum([0, *map(len, chosen)]), 128)) if chosen else (units, units)
-    counts = [len(k) for k in found]
-    return np.concatenate([np.zeros(0, np.uint64), *found]), np.repeat(units, counts), np.repeat(a, counts), np.repeat(b, counts)
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (p for batch in batches for p in _slices(batch)):
+        sets = shingle_sets(part.column("text"))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_ids(sets).view(np.int64))], names=["doc_id", "n_shingles", "unit"])
+
+
+def _keys(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    seen: set[int] = set()  # copies within a batch give their keys once
+    for part in _slices(batch):
+        sets = shingle_sets(part.column("text"))
+        new = {int(u): s for u, s in zip(set_ids(sets), sets) if len(s) and int(u) not in seen}
+        if not new:
+            continue
+        seen |= new.keys()
+        units, chosen = np.array(list(new), np.uint64), list(new.values())
+        found = [segment_keys(s) for s in chosen]
+        counts = [len(k) for k in found]
+        a, b = sketch(least_hashes(np.concatenate(chosen), np.cumsum([0, *map(len, chosen)]), 128))
+        yield np.concatenate(found), np.repeat(units, counts), np.repeat(a, counts), np.repeat(b, counts)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, n_links, component_id)`` for every row of ``docs``.
+    """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs``.
 
     A document's set holds its distinct runs of five words (A-Z in lower case),
     or its whole sequence if it has fewer. Two documents link if their sets
@@ -133,4 +146,4 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     known = units.join(roots, "unit", "left").withColumn("root", F.coalesce("root", "unit")).join(degree, "unit", "left")
     least = known.groupBy("root").agg(F.min("first").alias("component_id"))
     named = stored(known.join(least, "root").select("unit", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "components")
-    return described.join(small(named), "unit", "left").select("doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return described.join(small(named), "unit", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rancfg.llm import decontaminate, exact, html_text, infill, jaccard, licenses, lines, mixing, paragraphs, quality, secrets, warc, whitening
+from rancfg.llm import decontaminate, exact, html_text, infill, jaccard, licenses, lines, mixing, paragraphs, quality, secrets, warc, whitening, winnow
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,8 +44,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every paragraph that has a near copy, with the one that stays."""
-    return paragraphs.duplicate_paragraphs(_table(spark, folder, "documents"))
+    """Every paragraph that has a near copy, and every passage that repeats
+    inside otherwise different paragraphs, with the one that stays. ``kind``
+    tells them apart: paragraphs are numbered by line, passages by word."""
+    docs = _table(spark, folder, "documents")
+    whole = paragraphs.duplicate_paragraphs(docs).withColumn("kind", F.lit("paragraph"))
+    return whole.unionByName(winnow.verbatim_passages(docs).withColumn("kind", F.lit("passage")))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

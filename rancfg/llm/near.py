@@ -48,13 +48,14 @@ def sketch(least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bits[:, 0].copy(), bits[:, 1].copy()
 
 
-def keyed(texts: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
-    """``(key, unit, a, b)`` rows for a frame of texts: ``keys`` gives these
-    four arrays for a batch of it; ``a`` and ``b`` are the unit's ``sketch``."""
+def keyed(texts: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, ...]]]) -> DataFrame:
+    """``(key, unit, a, b)`` rows for a frame of texts: ``keys`` yields these
+    four arrays for parts of a batch of it; ``a`` and ``b`` are the unit's ``sketch``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _batch(**dict(zip(("key", "unit", "a", "b"), keys(batch))))
+            for found in keys(batch):
+                yield _batch(**dict(zip(("key", "unit", "a", "b"), found)))
 
     return texts.mapInArrow(run, "key long, unit long, a long, b long")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,7 @@ def duplicate_passages(
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "passage")
     units = stored(placed.groupBy("unit").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size")), "units")
 
-    def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def keys(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         unit, first = np.unique(batch.column("unit").to_numpy(), return_index=True)
         lines = batch.column("line")
         # ASCII lines, which hash faster, come first. Arrays of a few hundred lines stay in the processor's cache.
@@ -60,7 +60,7 @@ def duplicate_passages(
         unit, chosen = unit[order], lines.take(pa.array(first[order]))
         least = np.concatenate([signature(chosen.slice(at, 256)) for at in range(0, max(1, len(chosen)), 256)])
         found = band_keys(least[:, : rows * bands], rows)
-        return found.ravel(), *(np.repeat(x, bands) for x in (unit.view(np.uint64), *sketch(least)))
+        yield found.ravel(), *(np.repeat(x, bands) for x in (unit.view(np.uint64), *sketch(least)))
 
     groups = components(candidate_edges(keyed(lines.select("unit", "line"), keys)))
     members = stored(groups.join(units, "unit").select("root", "unit", "copies", "size", "first.doc_id", "first.passage"), "members")

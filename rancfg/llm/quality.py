@@ -144,8 +144,9 @@ def robust_distances(stats: DataFrame, core: float = 0.75, steps: int = 3, prior
 
 
 def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
-    """One row per document: its ``text_statistics``, ``base_failed`` (too
-    short, or mostly repeats), ``distance`` and ``kept``.
+    """One row per document: the counts of its ``text_statistics``,
+    ``base_failed`` (too short, or mostly repeats), ``kept``, and last the group
+    and the ``distance`` that it was judged by.
 
     A document is kept if it passes the two base rules and lies within
     ``cutoff`` of its group. Documents with NULL language or source form groups
@@ -155,4 +156,5 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF, min_words: int = 50,
     stats = stored(text_statistics(docs), "statistics")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     out = robust_distances(stats).withColumn("base_failed", failed)
-    return out.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
+    counts = [c for c in stats.columns if c not in GROUP]
+    return out.select(*counts, "base_failed", (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), *GROUP, "distance")

@@ -7,6 +7,7 @@ counts of the window's characters are updated as one enters and one leaves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -27,10 +28,13 @@ CLASSES = {"hex": (r"[0-9A-Fa-f]+", 3.0), "any": (r".+", 3.7)}
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^[0-9=+/_-]+$",
-    r"^([A-Za-z]*[/_-])+[A-Za-z]*[0-9]{0,4}$",
+    r"^[A-Za-z/_-]*[/_-][A-Za-z]*[0-9]{0,4}$",
     r"(?i)example|placeholder|changeme|xxxx",
 )
 KINDS = ("assign", "access", "hex", "entropy")
+SPAN = "struct<start: int, end: int, kind: int, match: string>"
+#: Spans that are held in one array while more are added or looked up.
+CHUNK = 64
 
 
 def _found(text: Column, pattern: str, kind: str) -> Column:
@@ -42,37 +46,71 @@ def _found(text: Column, pattern: str, kind: str) -> Column:
     """
     between = F.transform(F.split(text, pattern), F.length)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.expr("cast(array() as array<struct<start: int, end: int, kind: int, match: string>>)")
+    empty = F.expr(f"cast(array() as array<{SPAN}>)")
 
     def step(done: Column, pair: Column) -> Column:
-        start = F.when(F.size(done) > 0, F.element_at(done, -1)["end"]).otherwise(F.lit(0)) + pair["gap"]
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(pair["match"])).alias("end"), F.lit(KINDS.index(kind)).alias("kind"), pair["match"].alias("match"))))
+        start = done["at"] + pair["gap"]
+        end = start + F.length(pair["match"])
+        last = F.concat(done["last"], F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), pair["match"].alias("match"))))
+        full = F.size(done["last"]) == CHUNK - 1
+        return F.struct(F.when(full, F.concat(done["chunks"], F.array(last))).otherwise(done["chunks"]).alias("chunks"), F.when(full, empty).otherwise(last).alias("last"), end.alias("at"))
 
-    pairs = F.transform(matches, lambda m, i: F.struct(F.get(between, i).alias("gap"), m.alias("match")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, empty, step)).otherwise(empty)
+    # Finds are gathered in chunks, since each one added copies the array.
+    start = F.struct(F.expr(f"cast(array() as array<array<{SPAN}>>)").alias("chunks"), empty.alias("last"), F.lit(0).alias("at"))
+    pairs = F.filter(F.zip_with(between, matches, lambda gap, m: F.struct(gap.alias("gap"), m.alias("match"))), lambda p: p["match"].isNotNull())
+    joined = F.aggregate(pairs, start, step, lambda done: F.concat(F.flatten(done["chunks"]), done["last"]))
+    return F.when(text.rlike(pattern), joined).otherwise(empty)
 
 
-def window_entropy(string: Column, width: int = 20) -> Column:
-    """The highest Shannon entropy, in bits a character, of ``width``
-    consecutive characters of ``string`` (ASCII; 0 if it is shorter).
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also if ``use`` loops over it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    The state holds the count of every character in the window and the sum of
-    ``count * log2(count)``; a step changes two counts.
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of ``others``, which are looked through by chunks."""
+    low, high = (lambda c: F.array_min(F.transform(c, lambda o: o["start"]))), (lambda c: F.array_max(F.transform(c, lambda o: o["end"])))
+    starts = F.when(F.size(others) > 0, F.sequence(F.lit(1), F.size(others), F.lit(CHUNK))).otherwise(F.array().cast("array<int>"))
+    chunks = F.transform(F.transform(starts, lambda i: F.slice(others, i, CHUNK)), lambda c: F.struct(low(c).alias("start"), high(c).alias("end"), c.alias("spans")))
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    return _once(chunks, lambda found: F.filter(spans, lambda m: ~F.exists(found, lambda c: meet(c, m) & F.exists(c["spans"], lambda o: meet(o, m)))))
+
+
+#: Counts up to 31 take five bits each, twelve of them in a number; the key
+#: characters from "+" to "z" need seven numbers.
+BITS, PACKED, FIRST_CODE, NUMBERS = 5, 12, 43, 7
+
+
+def window_entropy(string: Column, width: int = 20, enough: float = 99.0) -> Column:
+    """The highest Shannon entropy, in bits a character, of ``width`` (31 at
+    most) consecutive characters of ``string``; 0 if it is shorter.
+
+    The string holds key characters only. The state has the packed counts of
+    the characters in the window and the sum of ``count * log2(count)``; a step
+    changes two counts. Once a window has ``enough`` entropy, the rest isn't
+    looked at.
     """
     weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
-    code = lambda i: F.ascii(F.substring(string, i, F.lit(1)))
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), NUMBERS).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    one = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), code % PACKED * BITS)
+    count = lambda counts, code: F.call_function("shiftright", F.get(counts, F.floor(code / PACKED).cast("int")), code % PACKED * BITS).bitwiseAND(F.lit(31))
+
+    def over(codes: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            new, old = F.get(codes, i), F.when(i >= width, F.get(codes, i - width))
+            n_new, n_old = count(s["counts"], new), count(s["counts"], old)
+            change = weight(n_new + 1) - weight(n_new) + F.coalesce(weight(n_old - 1) - weight(n_old), F.lit(0.0))
+            moved = lambda n, k: n + F.when(F.floor(new / PACKED) == k, one(new)).otherwise(F.lit(0)) - F.when(F.floor(old / PACKED) == k, one(old)).otherwise(F.lit(0))
+            counts = F.when(new == old, s["counts"]).otherwise(F.transform(s["counts"], moved))
+            total = s["total"] + F.when(new == old, F.lit(0.0)).otherwise(change)
+            best = F.when(i >= width - 1, F.greatest(s["best"], F.log2(F.lit(float(width))) - total / width)).otherwise(s["best"])
+            return F.when(s["best"] >= enough, s).otherwise(F.struct(counts.alias("counts"), total.alias("total"), best.alias("best")))
 
-    def step(s: Column, i: Column) -> Column:
-        new, old = code(i), F.when(i > width, code(i - width)).otherwise(F.lit(-1))
-        n_new, n_old = F.get(s["counts"], new), F.get(s["counts"], old)
-        change = F.when(new == old, F.lit(0.0)).otherwise(weight(n_new + 1) - weight(n_new) + F.coalesce(weight(n_old - 1) - weight(n_old), F.lit(0.0)))
-        counts = F.transform(s["counts"], lambda n, c: n + F.when(c == new, F.lit(1)).otherwise(F.lit(0)) - F.when(c == old, F.lit(1)).otherwise(F.lit(0)))
-        total = s["total"] + change
-        best = F.when(i >= width, F.greatest(s["best"], F.log2(F.lit(float(width))) - total / width)).otherwise(s["best"])
-        return F.struct(counts.alias("counts"), total.alias("total"), best.alias("best"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda s: s["best"])
 
-    return F.when(F.length(string) < width, F.lit(0.0)).otherwise(F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda s: s["best"]))
+    # One array of character codes, so that each is read by its place.
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c) - FIRST_CODE)
+    return F.when(F.length(string) < width, F.lit(0.0)).otherwise(_once(codes, over))
 
 
 def _random(string: Column, width: int) -> Column:
@@ -82,7 +120,7 @@ def _random(string: Column, width: int) -> Column:
     def of(pattern: str, least: float) -> Column:
         runs = F.regexp_extract_all(string, F.lit(pattern), F.lit(0))
         mixed = lambda run: (F.length(run) >= width) & run.rlike("[0-9]") & run.rlike("[A-Za-z]")
-        return F.exists(F.filter(runs, mixed), lambda run: window_entropy(run, width) >= least)
+        return F.exists(F.filter(runs, mixed), lambda run: window_entropy(run, width, least) >= least)
 
     return F.when(string.rlike("|".join(ALLOWED)), F.lit(False)).otherwise(reduce(or_, [of(*c) for c in CLASSES.values()]))
 
@@ -104,7 +142,7 @@ def scan_secrets(docs: DataFrame, width: int = 20) -> DataFrame:
     base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("base", F.concat(assign, access, runs))
     random = F.filter(_found(text, CANDIDATE, "entropy"), lambda m: _random(m["match"], width))
     both = base.select("doc_id", "base", random.alias("random"))
-    apart = F.filter("random", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    apart = _apart(F.col("random"), F.col("base"))
     order = "array_sort(found, (a, b) -> case when a.start != b.start then a.start - b.start else a.kind - b.kind end)"
     return both.select("doc_id", F.concat("base", apart).alias("found")).select("doc_id", F.expr(order).alias("secrets"))
 
