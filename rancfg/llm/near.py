@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from rancfg.llm.shingles import mix
 from rancfg.llm.storage import stored
 
-#: Largest table, in rows of a few numbers, that is sent whole to every executor.
-SMALL_ROWS = 1_000_000
+#: Rows and bytes of the largest stored table that is sent whole to every executor.
+SMALL_ROWS, SMALL_BYTES = 1_000_000, 32 << 20
 #: Shingles compared in one block: 8 bytes each, a few times over.
 BLOCK_SHINGLES = 2_000_000
 #: Rows of one key that are compared in one place; more are dealt out.
@@ -32,9 +32,10 @@ FAR_BITS = 36
 
 
 def small(table: DataFrame) -> DataFrame:
-    """A stored ``table`` of ids, marked for broadcast if it is short; joined
-    by a shuffle otherwise."""
-    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+    """A stored ``table``, marked for broadcast if it has few rows and its
+    files are small; joined by a shuffle otherwise."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(table) if size <= SMALL_BYTES and table.count() <= SMALL_ROWS else table
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
