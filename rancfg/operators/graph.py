@@ -121,22 +121,40 @@ def descendant_pairs(registry: DataFrame, tops: DataFrame) -> DataFrame:
     return found
 
 
+def descendant_counts(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(gid, distance, n)``: how many objects lie so many parent links below
+    each object, and ``(gid,)``: the objects on a cycle, whose counts don't end.
+
+    Counts move up one link a round. An object has one parent, so a round joins
+    on a unique key, and the sums by parent are combined before they are
+    shuffled; a parent with very many children is no burden. Fewer objects take
+    part from round to round, until none is left or only cycles are.
+    """
+    links = written(registry.where(F.col("co_parent_gid").isNotNull()).select("co_gid", "co_parent_gid"))
+    level = written(links.groupBy(F.col("co_parent_gid").alias("gid")).agg(F.count(F.lit(1)).alias("n")))
+    found, distance, objects = level.withColumn("distance", F.lit(1)), 1, level.count()
+    while objects:
+        distance += 1
+        moved = level.join(links, level["gid"] == links["co_gid"]).groupBy(F.col("co_parent_gid").alias("gid"))
+        level = written(moved.agg(F.sum("n").alias("n")))
+        left = level.count()
+        if left == objects:  # in a tree, at least the roots drop out
+            break
+        found, objects = found.unionByName(level.withColumn("distance", F.lit(distance))), left
+    return found, level.select("gid")
+
+
 def subtree_sizes(registry: DataFrame, tops: DataFrame) -> DataFrame:
     """``(co_gid, descendants, by_direct)`` per object of ``tops``: objects
     reaching it through any number of parent links, and direct children."""
-    below = descendant_pairs(registry, tops).groupBy("top_gid").agg(
-        F.count(F.lit(1)).alias("descendants")
-    )
-    direct = registry.where(F.col("co_parent_gid").isNotNull()).groupBy(
-        F.col("co_parent_gid").alias("top_gid")
-    ).agg(F.count(F.lit(1)).alias("by_direct"))
-    out = tops.select("co_gid").join(below, tops["co_gid"] == below["top_gid"], "left").drop(
-        "top_gid"
+    counts, cyclic = descendant_counts(registry)
+    sums = counts.groupBy(F.col("gid").alias("co_gid")).agg(
+        F.sum("n").alias("descendants"), F.sum(F.when(F.col("distance") == 1, F.col("n"))).alias("by_direct")
     )
-    out = out.join(direct, out["co_gid"] == direct["top_gid"], "left").drop("top_gid")
+    out = tops.select("co_gid").join(sums, "co_gid", "left")
+    turning = written(tops.select("co_gid").join(cyclic, tops["co_gid"] == cyclic["gid"], "left_semi"))
+    if not turning.isEmpty():
+        below = descendant_pairs(registry, turning).groupBy("top_gid").agg(F.count(F.lit(1)).alias("_walked"))
+        out = out.join(below, out["co_gid"] == below["top_gid"], "left").withColumn("descendants", F.coalesce("_walked", "descendants"))
     zero = F.lit(0).cast("bigint")
-    return out.select(
-        "co_gid",
-        F.coalesce(F.col("descendants"), zero).alias("descendants"),
-        F.coalesce(F.col("by_direct"), zero).alias("by_direct"),
-    )
+    return out.select("co_gid", F.coalesce("descendants", zero).alias("descendants"), F.coalesce("by_direct", zero).alias("by_direct"))
