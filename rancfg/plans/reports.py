@@ -132,13 +132,6 @@ def ordered_hardware_check(check: DataFrame) -> DataFrame:
     return ranked.withColumn("position", F.row_number().over(w)).orderBy("Site", "position")
 
 
-def ordered_cell_sheet(sheet: DataFrame) -> DataFrame:
-    """The cell sheet in report order: by site, LTE rows before 3G rows,
-    then by node, sector name and cell id. A range-partitioned sort, so no
-    site's rows (a dirty site code can gather many) meet in one task."""
-    return sheet.orderBy("Site Name", "tech_rank", "MRBTS/WBTS", "Sector Name", "Cell ID")
-
-
 def write_report(df: DataFrame, path: str) -> None:
     """Write a report as tab-separated text with a header (one folder of part
     files) to a new folder; an existing ``path`` is an error, never replaced.

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rancfg.functions.columns import snapshot_date as date_from_name
 from rancfg.functions.labels import TECH_TAGS
 from rancfg.sources.schemas import CELL_TABLES
-from rancfg.sources.snapshots import DATE_COL, _entry_name, _typed_cols, legacy_read_schema
+from rancfg.sources.snapshots import DATE_COL, _entry_name, _typed_cols, legacy_read_schema, snapshot_catalog
 
 
 def _ingest_batch(batch: DataFrame, batch_id: int, drop: str, store: str, tech: str) -> None:
@@ -69,9 +69,10 @@ def start_ingest(
     return writer.start()
 
 
-def ingested_files(spark: SparkSession, store: str) -> DataFrame:
+def ingested_files(spark: SparkSession, store: str, drop: str | None = None) -> DataFrame:
     """``(file_name, tech, snapshot_date, rows)``: rows now in the ingest
-    store per source file."""
+    store per source file. With the ``drop`` folder, its dated files of which
+    the store has no rows, such as those with a header only, are listed with 0."""
     parts = []
     for tech in TECH_TAGS:
         path = f"{store.rstrip('/')}/{tech}"
@@ -86,12 +87,14 @@ def ingested_files(spark: SparkSession, store: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"))
             .select("file_name", F.lit(tech).alias("tech"), DATE_COL, "rows")
         )
-    if not parts:
-        return spark.createDataFrame([], "file_name string, tech string, snapshot_date date, rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "file_name string, tech string, snapshot_date date, rows bigint")
+    for p in parts:
         out = out.unionByName(p)
-    return out
+    if drop is None:
+        return out
+    listed = snapshot_catalog(spark, drop).where(F.col(DATE_COL).isNotNull())
+    missing = listed.join(out, ["file_name", "tech"], "left_anti")
+    return out.unionByName(missing.withColumn("rows", F.lit(0).cast("long")))
 
 
 def read_ingested(spark: SparkSession, store: str, tech: str) -> DataFrame:

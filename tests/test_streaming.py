@@ -60,18 +60,21 @@ def test_drop_folder_ingest(spark):
         "administrativeState,cellBarred,primPlmnCellres,TXRX,RMOD,Rfsharing,IP\n"
     )
     line = "{i},0101-{i},{i},L2100,0101,ZZ00001A,LZZ00001A{i},1,2000/20,1,430.0,,,,,1RX,1xRMA,none,192.0.2.1\n"
-    files = [("2026-03-05_LTE_CFG_QUERRY.csv", 3), ("2026-3-9_LTE_CFG_QUERRY.csv", 2), ("copy_LTE_CFG_QUERRY.csv", 4)]
+    files = [("2026-03-05_LTE_CFG_QUERRY.csv", 3), ("2026-3-9_LTE_CFG_QUERRY.csv", 2), ("copy_LTE_CFG_QUERRY.csv", 4), ("2026-03-10_LTE_CFG_QUERRY.csv", 0)]
     for name, n in files:
         with open(f"{drop}/{name}", "w") as fh:
             fh.write(header + "".join(line.format(i=i) for i in range(n)))
         for _ in range(2):  # a second start finds nothing new
             q = snapshot_ingest.start_ingest(spark, drop, f"{root}/store", f"{root}/ckpt", "LTE")
             q.awaitTermination()
-    got = {(r[0], r[1]): (r[2], r[3]) for r in snapshot_ingest.ingested_files(spark, f"{root}/store").collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in snapshot_ingest.ingested_files(spark, f"{root}/store", drop).collect()}
     assert got == {
         ("2026-03-05_LTE_CFG_QUERRY.csv", "LTE"): (dt.date(2026, 3, 5), 3),
         ("2026-3-9_LTE_CFG_QUERRY.csv", "LTE"): (dt.date(2026, 3, 9), 2),
+        ("2026-03-10_LTE_CFG_QUERRY.csv", "LTE"): (dt.date(2026, 3, 10), 0),
     }
+    rows = snapshot_ingest.read_ingested(spark, f"{root}/store", "LTE").collect()
+    assert len(rows) == 5 and {r["pMax"] for r in rows} == {430}
 
 
 def test_stopped_run_is_redone_once(spark):
