@@ -1,9 +1,11 @@
 """Dated snapshots of the cell tables, and the older flat snapshot files.
 
 The snapshot store keeps one dataset per technology, ``<store>/<tech>``
-(``tech`` is ``LTE`` or ``3G``), partitioned by ``snapshot_date``. A save
-replaces only its own date's folder, whose new files appear at commit, so a
-stopped save leaves that date without rows, never with a mix; run it again.
+(``tech`` is ``LTE`` or ``3G``), partitioned by ``snapshot_date``, then by
+where the rows come from: ``source_file`` (``saved`` for a job's own save) and
+the ``batch`` that brought them. A save replaces only what was saved for its
+date; its new files appear at commit, so a stopped save leaves no saved rows
+for that date, never a mix; run it again. Rows taken from files stay beside it.
 Readers select a date by partition filter, which prunes the scan to it.
 
 Legacy snapshots are flat files named ``<y-m-d>_<TAG>.csv`` (``TAG`` is
@@ -29,6 +31,10 @@ from rancfg.functions.labels import TECH_TAGS
 from rancfg.sources.schemas import CELL_TABLES
 
 DATE_COL = "snapshot_date"
+SOURCE_COL = "source_file"
+BATCH_COL = "batch"
+SAVED = "saved"
+IMPORTED = "import"
 
 # Default floor of "latest": only snapshots dated strictly after it count.
 LATEST_FLOOR = dt.date(2018, 1, 1)
@@ -55,9 +61,10 @@ def write_snapshot(
 ) -> str:
     """Save a cell table as the ``tech`` snapshot of ``date``.
 
-    Only that date's partition is replaced, also by an empty table; other dates and the other
-    technology are untouched. No row index is written and key columns stay
-    text. Returns the technology's dataset path.
+    Only the rows saved for that date are replaced, also by an empty table;
+    rows taken from files, other dates and the other technology are untouched.
+    No row index is written and key columns stay text. Returns the
+    technology's dataset path.
     """
     path = f"{store.rstrip('/')}/{tech}"
     cols = CELL_TABLES[tech].fieldNames()
@@ -68,28 +75,50 @@ def write_snapshot(
     )
     if fmt == "csv":
         writer = writer.options(**_CSV_WRITE)
-    writer.save(f"{path}/{DATE_COL}={date}")
+    writer.save(f"{path}/{DATE_COL}={date}/{SOURCE_COL}={SAVED}/{BATCH_COL}={SAVED}")
     return path
 
 
-def read_snapshots(
-    spark: SparkSession, store: str, tech: str, fmt: str = "parquet"
-) -> DataFrame:
-    """All saved snapshots of ``tech`` with their ``snapshot_date``; an empty
-    frame with the schema when nothing was saved yet."""
-    path = f"{store.rstrip('/')}/{tech}"
-    schema = store_schema(tech)
+def add_file_rows(rows: DataFrame, store: str, tech: str, batch: str) -> None:
+    """Store ``rows`` of snapshot files, which name their ``snapshot_date`` and
+    ``source_file``, as brought by ``batch``. Doing it again replaces them."""
+    (
+        rows.select(*CELL_TABLES[tech].fieldNames(), DATE_COL, SOURCE_COL, F.lit(batch).alias(BATCH_COL))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DATE_COL, SOURCE_COL, BATCH_COL)
+        .parquet(f"{store.rstrip('/')}/{tech}")
+    )
+
+
+def file_rows(spark: SparkSession, store: str, tech: str) -> DataFrame:
+    """The stored rows that came from files, with ``snapshot_date``,
+    ``source_file`` and ``batch``."""
+    return _stored_rows(spark, store, tech, "parquet").where(F.col(BATCH_COL) != SAVED)
+
+
+def _stored_rows(spark: SparkSession, store: str, tech: str, fmt: str) -> DataFrame:
+    schema = store_schema(tech).add(SOURCE_COL, "string").add(BATCH_COL, "string")
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("escape", '"')
     try:
-        return reader.load(path).select(*schema.fieldNames())
+        return reader.load(f"{store.rstrip('/')}/{tech}")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
 
 
+def read_snapshots(
+    spark: SparkSession, store: str, tech: str, fmt: str = "parquet"
+) -> DataFrame:
+    """All stored snapshots of ``tech``, saved, imported or ingested, with
+    their ``snapshot_date``; an empty frame with the schema when nothing was
+    stored yet."""
+    return _stored_rows(spark, store, tech, fmt).select(*store_schema(tech).fieldNames())
+
+
 def select_snapshot(snapshots: DataFrame, date: dt.date | str) -> DataFrame:
     """The rows saved for one date (pruned to that partition), without the
     date column; no rows when that date was never saved."""
@@ -283,40 +312,38 @@ def read_legacy_files(
     return rows.withColumn("_path", F.col("_metadata.file_path"))
 
 
+def dated_file_rows(rows: DataFrame, folder: str, tech: str) -> DataFrame:
+    """Typed rows of the dated ``tech`` files among ``rows``, text rows with
+    their ``_path`` below ``folder``; adds ``snapshot_date`` and
+    ``source_file``. The index column is dropped, undated files are skipped."""
+    named = rows.withColumn(SOURCE_COL, _entry_name(F.col("_path"), folder))
+    dated = named.withColumn(DATE_COL, date_from_name(SOURCE_COL)).where(
+        F.col(DATE_COL).isNotNull() & F.col(SOURCE_COL).contains(TECH_TAGS[tech])
+    )
+    return dated.select(DATE_COL, *_typed_cols(tech), SOURCE_COL)
+
+
 def legacy_snapshot_import(
     spark: SparkSession, folder: str, tech: str = "LTE", multiline: bool = False
 ) -> DataFrame:
     """Typed rows of every dated legacy ``tech`` file in ``folder``, with the
     date from the file's name; the index column is dropped and undated files
     are skipped."""
-    raw = read_legacy_files(spark, folder, tech, multiline)
-    named = raw.withColumn("file_name", _entry_name(F.col("_path"), folder))
-    tagged = named.where(F.col("file_name").contains(TECH_TAGS[tech])).withColumn(
-        DATE_COL, date_from_name("file_name")
-    )
-    dated = tagged.where(F.col(DATE_COL).isNotNull())
-    return dated.select(DATE_COL, *_typed_cols(tech))
+    return dated_file_rows(read_legacy_files(spark, folder, tech, multiline), folder, tech).drop(SOURCE_COL)
 
 
 def import_legacy_snapshots(
     spark: SparkSession, folder: str, store: str, tech: str = "LTE", multiline: bool = False
 ) -> DataFrame:
     """Add the dated legacy ``tech`` files of ``folder`` to the snapshot store
-    under their dates and return the store's rows of those dates. Rows already
-    saved for a date stay, and only rows that it lacks are added, so a rerun
-    adds nothing twice."""
-    rows = legacy_snapshot_import(spark, folder, tech, multiline)
-    cols = [*CELL_TABLES[tech].fieldNames(), DATE_COL]
-    (
-        rows.select(*cols)
-        .exceptAll(read_snapshots(spark, store, tech).select(*cols))
-        .write.mode("append")
-        .partitionBy(DATE_COL)
-        .parquet(f"{store.rstrip('/')}/{tech}")
-    )
-    dates = rows.select(DATE_COL).distinct()
+    under their dates and return the store's rows of those dates. The store
+    knows its rows by file, so all rows of a new file are added, also those
+    that equal saved ones, and a file that it already holds is left out."""
+    rows = dated_file_rows(read_legacy_files(spark, folder, tech, multiline), folder, tech)
+    held = file_rows(spark, store, tech).select(SOURCE_COL).distinct()
+    add_file_rows(rows.join(held, SOURCE_COL, "left_anti"), store, tech, IMPORTED)
     stored = read_snapshots(spark, store, tech)
-    return stored.join(dates, DATE_COL, "left_semi")
+    return stored.join(rows.select(DATE_COL).distinct(), DATE_COL, "left_semi")
 
 
 def pick_latest(catalog: DataFrame, after: dt.date | str = LATEST_FLOOR) -> DataFrame:

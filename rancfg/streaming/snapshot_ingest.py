@@ -2,11 +2,11 @@
 
 Files named ``<y-m-d>_<TAG>...`` (or folders of CSV parts with such a name)
 are picked up by a file stream per technology. Each micro-batch converts its
-rows exactly like the legacy import and writes them to an ingest store,
-``<store>/<tech>``, partitioned by ``snapshot_date``, ``source_file`` and
-``ingest_batch``. The stream's checkpoint records which files were taken, and
-a replayed batch overwrites its own partitions, so after any number of
-restarts every file's rows are in the store exactly once.
+rows exactly like the legacy import and adds them to the snapshot store, beside
+saved and imported snapshots, under their date, file and batch. The stream's
+checkpoint records which files were taken, and a replayed batch replaces its
+own rows, so after any number of restarts every file's rows are in the store
+exactly once. Files that the store holds from an import are left out.
 """
 
 from __future__ import annotations
@@ -15,26 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rancfg.functions.columns import snapshot_date as date_from_name
 from rancfg.functions.labels import TECH_TAGS
-from rancfg.sources.schemas import CELL_TABLES
-from rancfg.sources.snapshots import DATE_COL, _entry_name, _typed_cols, legacy_read_schema, snapshot_catalog
+from rancfg.sources.snapshots import (
+    BATCH_COL,
+    DATE_COL,
+    IMPORTED,
+    SOURCE_COL,
+    add_file_rows,
+    dated_file_rows,
+    file_rows,
+    legacy_read_schema,
+    snapshot_catalog,
+)
 
 
 def _ingest_batch(batch: DataFrame, batch_id: int, drop: str, store: str, tech: str) -> None:
-    rows = batch.withColumn("source_file", _entry_name(F.col("_path"), drop))
-    rows = rows.withColumn(DATE_COL, date_from_name("source_file")).where(
-        F.col(DATE_COL).isNotNull() & F.col("source_file").contains(TECH_TAGS[tech])
-    )
-    out = rows.select(
-        *_typed_cols(tech), DATE_COL, "source_file", F.lit(batch_id).alias("ingest_batch")
-    )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE_COL, "source_file", "ingest_batch")
-        .parquet(f"{store.rstrip('/')}/{tech}")
-    )
+    imported = file_rows(batch.sparkSession, store, tech).where(F.col(BATCH_COL) == IMPORTED)
+    rows = dated_file_rows(batch, drop, tech).join(imported.select(SOURCE_COL).distinct(), SOURCE_COL, "left_anti")
+    add_file_rows(rows, store, tech, str(batch_id))
 
 
 def start_ingest(
@@ -70,34 +68,15 @@ def start_ingest(
 
 
 def ingested_files(spark: SparkSession, store: str, drop: str | None = None) -> DataFrame:
-    """``(file_name, tech, snapshot_date, rows)``: rows now in the ingest
+    """``(file_name, tech, snapshot_date, rows)``: rows now in the snapshot
     store per source file. With the ``drop`` folder, its dated files of which
     the store has no rows, such as those with a header only, are listed with 0."""
-    parts = []
-    for tech in TECH_TAGS:
-        path = f"{store.rstrip('/')}/{tech}"
-        try:
-            df = spark.read.parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            continue
-        parts.append(
-            df.groupBy(F.col("source_file").alias("file_name"), DATE_COL)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select("file_name", F.lit(tech).alias("tech"), DATE_COL, "rows")
-        )
     out = spark.createDataFrame([], "file_name string, tech string, snapshot_date date, rows bigint")
-    for p in parts:
-        out = out.unionByName(p)
+    for tech in TECH_TAGS:
+        counts = file_rows(spark, store, tech).groupBy(SOURCE_COL, DATE_COL).agg(F.count(F.lit(1)).alias("rows"))
+        out = out.unionByName(counts.select(F.col(SOURCE_COL).alias("file_name"), F.lit(tech).alias("tech"), DATE_COL, "rows"))
     if drop is None:
         return out
     listed = snapshot_catalog(spark, drop).where(F.col(DATE_COL).isNotNull())
     missing = listed.join(out, ["file_name", "tech"], "left_anti")
     return out.unionByName(missing.withColumn("rows", F.lit(0).cast("long")))
-
-
-def read_ingested(spark: SparkSession, store: str, tech: str) -> DataFrame:
-    """The ingested rows of ``tech`` with their date and source file."""
-    df = spark.read.parquet(f"{store.rstrip('/')}/{tech}")
-    return df.select(DATE_COL, "source_file", *CELL_TABLES[tech].fieldNames())

@@ -115,6 +115,17 @@ def test_legacy_import(spark):
     assert second["pMax"] is None and second["IP"] is None
 
 
+def test_import_adds_each_file_once_beside_equal_saved_rows(spark):
+    folder, store = _legacy_folder(["2018-2-9_LTE_CFG_QUERRY.csv"]), tempfile.mkdtemp(prefix="store-")
+    rows_of_file = snap.legacy_snapshot_import(spark, folder, "LTE").drop("snapshot_date")
+    snap.write_snapshot(rows_of_file, store, "LTE", "2018-02-09")
+    for _ in range(2):
+        assert snap.import_legacy_snapshots(spark, folder, store, "LTE").count() == 4
+    # A new save replaces the saved rows, not the imported ones.
+    snap.write_snapshot(rows_of_file.limit(0), store, "LTE", "2018-02-09")
+    assert rows(snap.select_snapshot(snap.read_snapshots(spark, store, "LTE"), "2018-02-09")) == rows(rows_of_file)
+
+
 def test_catalog_and_latest(spark):
     folder = _legacy_folder([
         "2018-01-01_LTE_CFG_QUERRY.csv",

@@ -8,6 +8,7 @@ import tempfile
 
 from fixtures import golden_rows, make_tables
 from rancfg.plans import inventory
+from rancfg.sources import snapshots
 from rancfg.sources.schemas import REGISTRY, SOURCE_SCHEMAS
 from rancfg.streaming import incremental, inventory_stream, snapshot_ingest
 
@@ -73,8 +74,27 @@ def test_drop_folder_ingest(spark):
         ("2026-3-9_LTE_CFG_QUERRY.csv", "LTE"): (dt.date(2026, 3, 9), 2),
         ("2026-03-10_LTE_CFG_QUERRY.csv", "LTE"): (dt.date(2026, 3, 10), 0),
     }
-    rows = snapshot_ingest.read_ingested(spark, f"{root}/store", "LTE").collect()
-    assert len(rows) == 5 and {r["pMax"] for r in rows} == {430}
+    rows = snapshots.read_snapshots(spark, f"{root}/store", "LTE")
+    assert {r["pMax"] for r in rows.collect()} == {430}
+    # A job's own save and an import of the same folder share the store.
+    day = dt.date(2026, 3, 5)
+    snapshots.write_snapshot(rows.where("ID = 1").limit(1), f"{root}/store", "LTE", day)
+    snapshots.import_legacy_snapshots(spark, drop, f"{root}/store", "LTE")
+    per_day = {r[0]: r[1] for r in snapshots.read_snapshots(spark, f"{root}/store", "LTE").groupBy("snapshot_date").count().collect()}
+    assert per_day == {day: 4, dt.date(2026, 3, 9): 2}
+
+
+def test_ingest_leaves_out_imported_files(spark):
+    """Made-up snapshot files: one imported before the stream starts, one new."""
+    drop, root = tempfile.mkdtemp(prefix="drop-"), tempfile.mkdtemp(prefix="ingest-")
+    for day in (1, 2):
+        with open(f"{drop}/2026-05-0{day}_LTE_CFG_QUERRY.csv", "w") as fh:
+            fh.write(f",CELLID\n0,cell-{day}\n1,cell-{day}\n")
+        if day == 1:
+            snapshots.import_legacy_snapshots(spark, drop, f"{root}/store", "LTE")
+    snapshot_ingest.start_ingest(spark, drop, f"{root}/store", f"{root}/ckpt", "LTE").awaitTermination()
+    got = sorted(r["CELLID"] for r in snapshots.read_snapshots(spark, f"{root}/store", "LTE").collect())
+    assert got == ["cell-1", "cell-1", "cell-2", "cell-2"]
 
 
 def test_stopped_run_is_redone_once(spark):
