@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from collections import Counter
 
@@ -126,6 +127,16 @@ def test_import_adds_each_file_once_beside_equal_saved_rows(spark):
     assert rows(snap.select_snapshot(snap.read_snapshots(spark, store, "LTE"), "2018-02-09")) == rows(rows_of_file)
 
 
+def test_import_spreads_one_dump_over_tasks(spark):
+    folder, store = tempfile.mkdtemp(prefix="legacy-"), tempfile.mkdtemp(prefix="store-")
+    os.makedirs(f"{folder}/2018-2-9_LTE_CFG_QUERRY.csv")
+    for part in range(4):
+        with open(f"{folder}/2018-2-9_LTE_CFG_QUERRY.csv/part-{part}.csv", "w") as fh:
+            fh.write(LEGACY)
+    assert snap.import_legacy_snapshots(spark, folder, store, "LTE").count() == 8
+    assert len(snap.file_rows(spark, store, "LTE").inputFiles()) > 1
+
+
 def test_catalog_and_latest(spark):
     folder = _legacy_folder([
         "2018-01-01_LTE_CFG_QUERRY.csv",
