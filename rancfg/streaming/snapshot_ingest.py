@@ -31,7 +31,9 @@ from rancfg.sources.snapshots import (
 
 def _ingest_batch(batch: DataFrame, batch_id: int, drop: str, store: str, tech: str) -> None:
     imported = file_rows(batch.sparkSession, store, tech).where(F.col(BATCH_COL) == IMPORTED)
-    rows = dated_file_rows(batch, drop, tech).join(imported.select(SOURCE_COL).distinct(), SOURCE_COL, "left_anti")
+    # The short list of files goes to the rows, not all rows of a file to one task.
+    known = F.broadcast(imported.select(SOURCE_COL).distinct())
+    rows = dated_file_rows(batch, drop, tech).join(known, SOURCE_COL, "left_anti")
     add_file_rows(rows, store, tech, str(batch_id))
 
 

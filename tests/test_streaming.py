@@ -4,6 +4,7 @@ small made-up inputs, stopped and restarted between arrivals."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from fixtures import golden_rows, make_tables
@@ -97,6 +98,18 @@ def test_ingest_leaves_out_imported_files(spark):
     assert got == ["cell-1", "cell-1", "cell-2", "cell-2"]
 
 
+def test_ingest_spreads_one_dump_over_tasks(spark):
+    """A made-up snapshot that arrives as a folder of four parts."""
+    drop, root = tempfile.mkdtemp(prefix="drop-"), tempfile.mkdtemp(prefix="ingest-")
+    os.makedirs(f"{drop}/2026-05-01_LTE_CFG_QUERRY.csv")
+    for part in range(4):
+        with open(f"{drop}/2026-05-01_LTE_CFG_QUERRY.csv/part-{part}.csv", "w") as fh:
+            fh.write(f",CELLID\n0,cell-{part}\n")
+    snapshot_ingest.start_ingest(spark, drop, f"{root}/store", f"{root}/ckpt", "LTE").awaitTermination()
+    stored = snapshots.file_rows(spark, f"{root}/store", "LTE")
+    assert stored.count() == 4 and len(stored.inputFiles()) > 1
+
+
 def test_stopped_run_is_redone_once(spark):
     W = dt.datetime
     reg = spark.createDataFrame(
