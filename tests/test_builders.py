@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from fixtures import golden_rows, make_tables
 from sqlcheck import assert_same
+from rancfg.operators.objects import object_keys
 from rancfg.plans import codes, inventory, reports, umts
 from rancfg.plans.sqltext import with_views
-from rancfg.sources.tables import read_tables
+from rancfg.sources.schemas import REGISTRY
+from rancfg.sources.tables import materialized_keys, read_tables
 
 CELLS = {"lte_inventory": inventory.LTE_INVENTORY_SQL, "umts_cells": umts.UMTS_CELLS_SQL}
 
@@ -48,3 +51,10 @@ CASES = [
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, duck001, name, build, sql):
     assert_same(build(read_tables(spark, sf001)), duck001, sql)
+
+
+def test_keyed_registry_is_kept_in_columnar_files(spark):
+    registry = make_tables(spark, golden_rows())[REGISTRY]
+    keyed = materialized_keys(registry)
+    assert all(f.endswith(".parquet") for f in keyed.inputFiles()) and keyed.inputFiles()
+    assert sorted(map(str, keyed.collect())) == sorted(map(str, object_keys(registry).collect()))
