@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import golden_rows, make_tables
 from rancfg.plans import inventory, reports, umts
@@ -88,6 +89,15 @@ def test_diff_cells(spark, cells):
 
 # Made-up legacy file in the old format: index column, quoted commas and
 # quotes, an integer column written as n.0, a node number with a leading zero.
+def test_diff_gathers_each_row_once(spark, cells):
+    lte, _ = cells
+    cleared = lte.withColumn("pMax", F.lit(None).cast("int"))
+    both = lte.withColumn("snapshot_date", F.lit(D1)).unionByName(cleared.withColumn("snapshot_date", F.lit(D2)))
+    diff = snap.diff_cells(both, D1, D2)
+    assert {(r["change"], *r["changed_columns"]) for r in diff.collect()} == {("changed", "pMax")}
+    assert diff._jdf.queryExecution().optimizedPlan().toString().count("collect_set(") == 2
+
+
 LEGACY = (
     ',CELLID,ID,Layer,MRBTS,Site,CellName,eutraCelId,FreqBW,phyCellId,pMax,dlMimoMode,'
     'administrativeState,cellBarred,primPlmnCellres,TXRX,RMOD,Rfsharing,IP\n'
