@@ -107,3 +107,13 @@ def test_site_code_repair(spark):
     lncel.append((9999, 1, "", 1, 1, 1, 1))
     found = {r["obj_gid"]: (r["tech"], r["site"], r["witnesses"]) for r in audits.site_code_repair(make_tables(spark, rows)).collect()}
     assert found == {9001: ("LTE", "ZZ00001A", 5), 9002: ("LTE", None, 0), 9005: ("LTE", None, 2), 9999: ("LTE", None, 0)}
+
+
+def test_planned_changes_put_untouched_objects_aside_first(spark):
+    rows = golden_rows()
+    gid = rows["c_lte_ipno"][0][0]
+    rows["c_lte_ipno"] = [(gid, 1, "192.0.2.1"), (gid, 1, "192.0.2.1"), (gid + 1, 1, "192.0.2.2"), (gid, 2, None)]
+    found = audits.plan_vs_actual_changes(make_tables(spark, rows), 2)
+    got = [tuple(r) for r in found.where("table_name = 'c_lte_ipno'").collect()]
+    assert got == [("c_lte_ipno", gid, "ipno_mpia_8", "192.0.2.1", None)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") >= 1
