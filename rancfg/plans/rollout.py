@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rancfg.functions.columns import sorted_set, sorted_set_with_null
+from rancfg.functions.columns import sorted_set, value_set
 from rancfg.operators.objects import ACTIVE, active
 from rancfg.plans.inventory import lte_inventory
 from rancfg.sources.schemas import LTE_INVENTORY, REGISTRY, SOURCE_SCHEMAS
@@ -107,13 +107,20 @@ def activated(tables: Tables, plan: int) -> Tables:
 def activation_impact(tables: Tables, plan: int) -> DataFrame:
     """``(CELLID, column_name, old_values, new_values)``: every inventory value
     of a cell that activating ``plan`` changes. A cell that comes or goes is
-    listed with all its columns and an empty list on the other side."""
+    listed with all its columns and an empty list on the other side.
+
+    A cell's distinct rows are gathered once, and the values of each column are
+    taken from them after the two inventories have met."""
     names = [f.name for f in LTE_INVENTORY.fields if f.name != "CELLID"]
 
-    def sets(inventory: DataFrame, side: str) -> DataFrame:
-        return inventory.groupBy("CELLID").agg(F.struct(*[sorted_set_with_null(F.col(c).cast("string")).alias(c) for c in names]).alias(side))
+    def cells(inventory: DataFrame, side: str) -> DataFrame:
+        return inventory.groupBy("CELLID").agg(F.array_sort(F.collect_set(F.struct(*names))).alias(side))
 
-    both = sets(lte_inventory(tables), "old").join(sets(lte_inventory(activated(tables, plan)), "new"), "CELLID", "full")
     none = F.array().cast("array<string>")
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(f"old.{c}", none).alias("old_values"), F.coalesce(f"new.{c}", none).alias("new_values")) for c in names])
+
+    def values(side: str, column: str) -> Column:
+        return F.coalesce(value_set(F.col(side)[column].cast("array<string>")), none).alias(f"{side}_values")
+
+    both = cells(lte_inventory(tables), "old").join(cells(lte_inventory(activated(tables, plan)), "new"), "CELLID", "full").where("not (old <=> new)")
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), values("old", c), values("new", c)) for c in names])
     return both.select("CELLID", F.explode(rows).alias("r")).select("CELLID", "r.*").where("not (old_values <=> new_values)")

@@ -109,6 +109,11 @@ def test_site_code_repair(spark):
     assert found == {9001: ("LTE", "ZZ00001A", 5), 9002: ("LTE", None, 0), 9005: ("LTE", None, 2), 9999: ("LTE", None, 0)}
 
 
+def test_activation_impact_gathers_each_row_once(spark):
+    found = rollout.activation_impact(make_tables(spark, golden_rows()), 2)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("collect_set(") == 2
+
+
 def test_planned_changes_put_untouched_objects_aside_first(spark):
     rows = golden_rows()
     gid = rows["c_lte_ipno"][0][0]
