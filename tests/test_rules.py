@@ -171,6 +171,23 @@ def test_plan_has_no_python_or_cartesian(spark, sf001):
     assert plan.count("EqualTo(conf_id,1)") >= 7
 
 
+def test_split_join_shuffles_each_side_once(spark):
+    from rancfg.operators.skew import split_join
+
+    big = spark.range(100).selectExpr("id % 7 AS k", "id AS v")
+    small = spark.range(7).selectExpr("id AS k", "id * 2 AS w")
+    hot = spark.createDataFrame([(1, 2)], "k long, _splits int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with sides too large to broadcast
+    try:
+        joined = split_join(big, small, "k", hot, spread_by=["v"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2
+        assert sorted(joined.collect()) == sorted(big.join(small, "k").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_split_join_equals_plain_join(spark, sf001):
     from collections import Counter
 
